@@ -7,12 +7,14 @@ early-spend window is 30 days.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, Period
-from cardflow.plans import marts
+from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, Period, Slice
+from cardflow.operators.versions import current_purchases, dedup_accounts
+from cardflow.plans import analytics, approx, incremental, marts, models, refresh, views
+from cardflow.session import work_dir
 from cardflow.sources.tables import CardTables
 
 
@@ -51,3 +53,369 @@ def adoption_rate(
 ) -> DataFrame:
     tables, period = _load(spark, tables_dir, as_of)
     return marts.adoption_rate(tables, period, floor)
+
+
+# Views over the marts of one snapshot
+
+
+def _marts(tables: CardTables, period: Period, floor: date = DEFAULT_FLOOR) -> dict[str, DataFrame]:
+    return {
+        "proposal_activity": marts.proposal_activity(tables, period, floor),
+        "monthly_issuances": marts.monthly_issuances(tables, period),
+        "purchase_volume": marts.purchase_volume(tables, period),
+        "early_spend": marts.early_spend(tables, period),
+        "adoption_rate": marts.adoption_rate(tables, period, floor),
+    }
+
+
+def _slice(period: Period, **kw) -> Slice:
+    return Slice.default(period, **{k: v for k, v in kw.items() if v is not _UNSET})
+
+
+_UNSET = object()
+
+
+def slice_mart(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET, product_name=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
+               product_name=product_name)
+    return views.slice_mart(marts.proposal_activity(tables, period), s)
+
+
+def kpi_summary(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET, product_name=_UNSET, card_type=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
+               product_name=product_name, card_type=card_type)
+    return views.kpi_summary(_marts(tables, period), s)
+
+
+def proposal_series(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET, product_name=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
+               product_name=product_name)
+    return views.proposal_series(marts.proposal_activity(tables, period), s)
+
+
+def issuance_series(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET, product_name=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
+               product_name=product_name)
+    return views.issuance_series(marts.monthly_issuances(tables, period), s)
+
+
+def volume_series(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET, card_type=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
+               card_type=card_type)
+    return views.volume_series(marts.purchase_volume(tables, period), s)
+
+
+def early_spend_series(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET, product_name=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
+               product_name=product_name)
+    return views.early_spend_series(marts.early_spend(tables, period), s)
+
+
+def adoption_series(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month)
+    return views.adoption_series(marts.adoption_rate(tables, period), s)
+
+
+def dashboard_views(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, sites=_UNSET,
+    first_month=_UNSET, last_month=_UNSET, product_name=_UNSET, card_type=_UNSET,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
+               product_name=product_name, card_type=card_type)
+    return views.dashboard_views(_marts(tables, period), s)
+
+
+def product_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = CardTables.load(spark, tables_dir)
+    return views.product_labels(tables.proposals, tables.accounts, tables.products)
+
+
+# Analytics
+
+
+def customer_first_seen(
+    spark: SparkSession, tables_dir: str, floor: date = DEFAULT_FLOOR
+) -> DataFrame:
+    return analytics.customer_first_seen(CardTables.load(spark, tables_dir).proposals, floor)
+
+
+def proposals_first_flag(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, floor: date = DEFAULT_FLOOR
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.proposals_first_flag(tables.proposals, period, floor)
+
+
+def account_early_spend(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, days: int = EARLY_SPEND_DAYS
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.account_early_spend(tables.accounts, tables.purchases, period, days)
+
+
+def days_to_first_purchase(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, days: int = EARLY_SPEND_DAYS
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    early = analytics.account_early_spend(tables.accounts, tables.purchases, period, days)
+    return analytics.days_to_first_purchase(early)
+
+
+def customer_funnel_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_funnel_stage(CardTables.load(spark, tables_dir))
+
+
+def proposal_to_account_conversion(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, floor: date = DEFAULT_FLOOR,
+    days: int = EARLY_SPEND_DAYS,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.proposal_to_account_conversion(
+        tables.proposals, tables.accounts, period, floor, days
+    )
+
+
+def proposal_to_account_lag(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, floor: date = DEFAULT_FLOOR
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.proposal_to_account_lag(tables.proposals, tables.accounts, period, floor)
+
+
+def volume_by_product(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.volume_by_product(tables, period)
+
+
+def _purchases_report(fn):
+    def run(spark: SparkSession, tables_dir: str, as_of: date | None = None, **kw) -> DataFrame:
+        tables, period = _load(spark, tables_dir, as_of)
+        return fn(tables.purchases, period, **kw)
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+approval_rate = _purchases_report(analytics.approval_rate)
+refund_ratio = _purchases_report(analytics.refund_ratio)
+monthly_active_accounts = _purchases_report(analytics.monthly_active_accounts)
+ticket_percentiles = _purchases_report(analytics.ticket_percentiles)
+top_accounts_by_volume = _purchases_report(analytics.top_accounts_by_volume)
+top_merchants_by_volume = _purchases_report(analytics.top_merchants_by_volume)
+merchant_category_mix = _purchases_report(analytics.merchant_category_mix)
+installment_mix = _purchases_report(analytics.installment_mix)
+volume_year_over_year = _purchases_report(analytics.volume_year_over_year)
+rolling_volume_3m = _purchases_report(analytics.rolling_volume_3m)
+daily_volume_anomalies = _purchases_report(analytics.daily_volume_anomalies)
+active_accounts_approx = _purchases_report(approx.active_accounts_approx)
+spend_quantiles_approx = _purchases_report(approx.spend_quantiles_approx)
+heavy_hitter_accounts_approx = _purchases_report(approx.heavy_hitter_accounts_approx)
+purchase_sample_stratified = _purchases_report(approx.purchase_sample_stratified)
+
+
+def _accounts_report(fn):
+    def run(spark: SparkSession, tables_dir: str, as_of: date | None = None, **kw) -> DataFrame:
+        tables, period = _load(spark, tables_dir, as_of)
+        return fn(tables.accounts, period, **kw)
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+issuance_growth_mom = _accounts_report(analytics.issuance_growth_mom)
+cumulative_issuances = _accounts_report(analytics.cumulative_issuances)
+issuance_grid_densify = _accounts_report(analytics.issuance_grid_densify)
+issuance_forecast = _accounts_report(models.issuance_forecast)
+
+
+def distinct_customers_approx(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return approx.distinct_customers_approx(tables.proposals, period)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.cohort_retention(tables.accounts, tables.purchases, period)
+
+
+def customer_multi_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_multi_site(CardTables.load(spark, tables_dir).proposals)
+
+
+def duplicate_charge_detection(
+    spark: SparkSession, tables_dir: str, window_seconds: int = 300
+) -> DataFrame:
+    purchases = CardTables.load(spark, tables_dir).purchases
+    return analytics.duplicate_charge_detection(purchases, window_seconds)
+
+
+def purchases_before_issuance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = CardTables.load(spark, tables_dir)
+    return analytics.purchases_before_issuance(tables.purchases, tables.accounts)
+
+
+def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = CardTables.load(spark, tables_dir)
+    return analytics.orphan_purchases(tables.purchases, tables.accounts)
+
+
+def purchases_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_purchases(CardTables.load(spark, tables_dir).purchases)
+
+
+def accounts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup_accounts(CardTables.load(spark, tables_dir).accounts)
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.data_quality_report(CardTables.load(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.late_arrival_report(CardTables.load(spark, tables_dir))
+
+
+def funnel_summary(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.funnel_summary(_marts(tables, period))
+
+
+def mart_reconciliation(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return analytics.mart_reconciliation(
+        _marts(tables, period), analytics.volume_by_product(tables, period)
+    )
+
+
+# Models
+
+
+def activation_propensity(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return models.activation_propensity(tables, period)
+
+
+def decline_risk(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return models.decline_risk(tables, period)
+
+
+def early_spend_regression(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return models.early_spend_regression(tables, period)
+
+
+def spend_segments(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return models.spend_segments(tables, period)
+
+
+def account_activity_steady_state(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return models.account_activity_steady_state(tables, period)
+
+
+# Load-time views
+
+
+def _month_start_of(as_of: date | None) -> datetime:
+    d = (as_of or date.today()).replace(day=1)
+    return datetime(d.year, d.month, d.day)
+
+
+def point_in_time_volume(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """purchase_volume with only rows loaded before ``cutoff`` (default: as the period closed,
+    midnight of as_of's month start)."""
+    tables, period = _load(spark, tables_dir, as_of)
+    return incremental.point_in_time_volume(tables, period, cutoff or _month_start_of(as_of))
+
+
+def mart_restatement_diff(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None,
+    t1: datetime | None = None, t2: datetime | None = None,
+) -> DataFrame:
+    """Changes of purchase_volume between load time ``t1`` (default: as the period closed) and
+    ``t2`` (default: every row loaded so far)."""
+    tables, period = _load(spark, tables_dir, as_of)
+    return incremental.mart_restatement_diff(tables, period, t1 or _month_start_of(as_of), t2)
+
+
+# Refresh and export
+
+
+def dashboard_refresh(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, out: str | None = None
+) -> DataFrame:
+    """Write the five marts and snapshot metadata under ``out`` (default: a folder under the
+    session's checkpoint directory) and return one status row per mart."""
+    as_of = as_of or date.today()
+    out = out or work_dir(spark, "dashboard", as_of.isoformat())
+    return refresh.dashboard_refresh(spark, CardTables.load(spark, tables_dir), out, as_of)
+
+
+def dashboard_refresh_resume(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, out: str | None = None
+) -> DataFrame:
+    as_of = as_of or date.today()
+    out = out or work_dir(spark, "dashboard", as_of.isoformat())
+    return refresh.dashboard_refresh_resume(spark, CardTables.load(spark, tables_dir), out, as_of)
+
+
+def snapshot_export(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, out: str | None = None
+) -> DataFrame:
+    as_of = as_of or date.today()
+    out = out or work_dir(spark, "snapshot", as_of.isoformat())
+    return refresh.snapshot_export(spark, CardTables.load(spark, tables_dir), out, as_of)
+
+
+def period_bound_sql(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None,
+    sql: str = refresh.DEFAULT_PERIOD_SQL,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return refresh.period_bound_sql(spark, tables, period, sql)
