@@ -42,9 +42,9 @@ def rounded_ratio(
     ``num`` and ``den`` are exact numbers (integers or decimals with at most ``scale``
     places). The result is null when ``den`` is 0 or null.
     """
-    n = as_integral(num, scale) * F.lit(factor * 10**places)
+    n = (as_integral(num, scale) * F.lit(factor * 10**places)).cast(_INT)
     d = as_integral(den, scale)
-    q = half_up_quotient(n.cast(_INT), d)
+    q = half_up_quotient(F.when(d < 0, -n).otherwise(n), F.abs(d))
     value = (q.cast(_INT) / F.lit(10**places)).cast("double")
     return F.when(d != 0, value)
 
@@ -87,15 +87,19 @@ def _one_place(x: Column) -> Column:
 def compact_number(x: Column | str, money: bool = False) -> Column:
     """Short display label: 1.2B, 3.4M, 5.6K from the thousands, else a rounded integer with commas.
 
+    Suffixed values keep one decimal, rounded half up in exact integer arithmetic on cents.
     ``money`` adds one leading '$'.
     """
-    v = _col(x).cast("decimal(38,6)")
-    label = (
-        F.when(v >= F.lit(1e9), F.concat(_one_place(v / F.lit(10**9)), F.lit("B")))
-        .when(v >= F.lit(1e6), F.concat(_one_place(v / F.lit(10**6)), F.lit("M")))
-        .when(v >= F.lit(1e3), F.concat(_one_place(v / F.lit(10**3)), F.lit("K")))
-        .otherwise(F.format_number(round_whole(v), 0))
+    v = _col(x).cast("decimal(38,2)")
+    power = F.when(v >= F.lit(10**9), 9).when(v >= F.lit(10**6), 6).when(v >= F.lit(10**3), 3)
+    suffix = F.when(power == 9, "B").when(power == 6, "M").otherwise("K")
+    divisor = F.pow(F.lit(10.0), power + 2).cast(_INT)
+    tenths = half_up_quotient(as_integral(v, 2) * F.lit(10), divisor)
+    scaled = F.concat(
+        floor_div(tenths, F.lit(10).cast(_INT)).cast("string"), F.lit("."),
+        F.pmod(tenths, F.lit(10).cast(_INT)).cast("string"), suffix,
     )
+    label = F.when(power.isNull(), F.format_number(round_whole(v), 0)).otherwise(scaled)
     return F.concat(F.lit("$"), label) if money else label
 
 

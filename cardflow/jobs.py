@@ -15,7 +15,8 @@ from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, Period, Slice
 from cardflow.operators.versions import current_purchases, dedup_accounts
 from cardflow.plans import analytics, approx, incremental, marts, models, refresh, views
 from cardflow.session import work_dir
-from cardflow.sources.tables import CardTables
+from cardflow.sources import loaders
+from cardflow.sources.tables import CardTables, table_path
 
 
 def _load(spark: SparkSession, tables_dir: str, as_of: date | None) -> tuple[CardTables, Period]:
@@ -419,3 +420,26 @@ def period_bound_sql(
 ) -> DataFrame:
     tables, period = _load(spark, tables_dir, as_of)
     return refresh.period_bound_sql(spark, tables, period, sql)
+
+
+def merchant_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.merchant_directory(CardTables.load(spark, tables_dir).purchases)
+
+
+# Loading raw files
+
+
+def load_proposals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Load card_proposals into a clean table under ``out``; returns the quarantined rows."""
+    out = out or work_dir(spark, "loaded", unique=True)
+    return loaders.load_proposals(spark, table_path(tables_dir, "card_proposals"), out)
+
+
+def load_accounts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "loaded", unique=True)
+    return loaders.load_accounts(spark, table_path(tables_dir, "card_accounts"), out)
+
+
+def load_purchases(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "loaded", unique=True)
+    return loaders.load_purchases(spark, table_path(tables_dir, "card_purchases"), out)

@@ -822,3 +822,38 @@ def data_quality_report(tables: CardTables) -> DataFrame:
     return one(tables.proposals, "card_proposals").unionByName(
         one(tables.accounts, "card_accounts")
     ).unionByName(one(tables.purchases, "card_purchases"))
+
+
+def merchant_directory(purchases: DataFrame) -> DataFrame:
+    """One clean entry per merchant id from its raw network descriptors.
+
+    display_name is the cleaned descriptor (outer white space trimmed, inner runs made one
+    space) carried by the most operations, ties to the smallest text; mcc is the most
+    frequent non-null code, ties to the smallest. Counting runs per (merchant, value) with a
+    map-side combine, so the very popular merchant adds no skew.
+    """
+    cur = current_purchases(purchases, ["merchant_id", "merchant_name", "mcc"]).where(
+        F.col("merchant_id").isNotNull()
+    )
+    cleaned = F.trim(F.regexp_replace(F.col("merchant_name"), r"\s+", " "))
+    names = cur.groupBy("merchant_id", cleaned.alias("display_name")).agg(
+        F.count("*").alias("_n")
+    ).where(F.col("display_name").isNotNull())
+    best_name = names.groupBy("merchant_id").agg(
+        F.min(F.struct((-F.col("_n")).alias("k"), F.col("display_name").alias("v")))["v"].alias(
+            "display_name"
+        )
+    )
+    codes = cur.where(F.col("mcc").isNotNull()).groupBy("merchant_id", "mcc").agg(
+        F.count("*").alias("_n")
+    )
+    best_code = codes.groupBy("merchant_id").agg(
+        F.min(F.struct((-F.col("_n")).alias("k"), F.col("mcc").alias("v")))["v"].alias("mcc")
+    )
+    totals = cur.groupBy("merchant_id").agg(
+        F.count_distinct("merchant_name").alias("variants"), F.count("*").alias("operations")
+    )
+    out = totals.join(best_name, "merchant_id", "left").join(best_code, "merchant_id", "left")
+    return out.select("merchant_id", "display_name", "variants", "operations", "mcc").orderBy(
+        "merchant_id"
+    )

@@ -1,0 +1,8 @@
+-- Adoption per observed month and selected site of the default slice, gaps null.
+WITH m AS ($adoption_rate),
+s AS (SELECT * FROM m WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month'),
+months AS (SELECT DISTINCT month FROM s),
+sites AS (SELECT unnest(['MLA', 'MLB', 'MLM']) AS site)
+SELECT months.month, sites.site,
+  (SELECT max(adoption_pct) FROM s WHERE s.month = months.month AND s.site = sites.site) AS adoption_pct
+FROM months CROSS JOIN sites

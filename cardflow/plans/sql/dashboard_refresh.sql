@@ -1,0 +1,8 @@
+-- Status rows of a successful refresh: every mart written with its row count.
+WITH pa AS ($proposal_activity), mi AS ($monthly_issuances), pv AS ($purchase_volume),
+es AS ($early_spend), ar AS ($adoption_rate)
+SELECT 'proposal_activity' AS mart, true AS ok, (SELECT count(*) FROM pa) AS rows, NULL::VARCHAR AS error
+UNION ALL SELECT 'monthly_issuances', true, (SELECT count(*) FROM mi), NULL
+UNION ALL SELECT 'purchase_volume', true, (SELECT count(*) FROM pv), NULL
+UNION ALL SELECT 'early_spend', true, (SELECT count(*) FROM es), NULL
+UNION ALL SELECT 'adoption_rate', true, (SELECT count(*) FROM ar), NULL

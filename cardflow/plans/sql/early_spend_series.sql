@@ -1,0 +1,15 @@
+-- Unweighted mean of per-site early spend per observed month and product name, gaps null.
+WITH m AS ($early_spend),
+s AS (SELECT * FROM m WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month'),
+cells AS (
+  SELECT month, product_name, count(*) AS n,
+         CAST(sum(coalesce(CAST(avg_spend_usd AS DECIMAL(38,2)), 0)) * 100 AS HUGEINT) AS c
+  FROM s GROUP BY 1, 2
+),
+months AS (SELECT DISTINCT month FROM s),
+names AS (SELECT DISTINCT product_name FROM s)
+SELECT months.month, names.product_name,
+  CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DOUBLE) / 100 AS avg_spend_usd
+FROM months CROSS JOIN names
+LEFT JOIN cells ON cells.month = months.month
+  AND cells.product_name IS NOT DISTINCT FROM names.product_name

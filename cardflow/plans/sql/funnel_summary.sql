@@ -1,0 +1,18 @@
+-- Marts side by side per month and non-null site.
+WITH pa AS ($proposal_activity), ar AS ($adoption_rate), pv AS ($purchase_volume),
+s AS (
+  SELECT month, site, proposals, first_proposals, NULL::BIGINT AS new_customers,
+         NULL::BIGINT AS issuances, NULL::DOUBLE AS adoption_pct, NULL::DECIMAL(38,2) AS usd,
+         NULL::BIGINT AS transactions FROM pa WHERE site IS NOT NULL
+  UNION ALL SELECT month, site, NULL, NULL, new_customers, issuances, adoption_pct, NULL, NULL
+  FROM ar WHERE site IS NOT NULL
+  UNION ALL SELECT month, site, NULL, NULL, NULL, NULL, NULL,
+    coalesce(CAST(volume_usd AS DECIMAL(38,2)), 0), transactions FROM pv WHERE site IS NOT NULL
+)
+SELECT month, site, CAST(coalesce(sum(proposals), 0) AS BIGINT) AS proposals,
+  CAST(coalesce(sum(first_proposals), 0) AS BIGINT) AS first_proposals,
+  CAST(coalesce(sum(new_customers), 0) AS BIGINT) AS new_customers,
+  CAST(coalesce(sum(issuances), 0) AS BIGINT) AS issuances, max(adoption_pct) AS adoption_pct,
+  CAST(coalesce(sum(usd), 0) AS DOUBLE) AS volume_usd,
+  CAST(coalesce(sum(transactions), 0) AS BIGINT) AS transactions
+FROM s GROUP BY 1, 2

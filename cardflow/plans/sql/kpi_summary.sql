@@ -1,0 +1,31 @@
+-- Totals of the default slice with display labels.
+WITH pa AS ($proposal_activity), mi AS ($monthly_issuances), pv AS ($purchase_volume),
+ar AS ($adoption_rate),
+t AS (
+  SELECT
+    (SELECT CAST(coalesce(sum(proposals), 0) AS BIGINT) FROM pa WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month') AS proposals,
+    (SELECT CAST(coalesce(sum(first_proposals), 0) AS BIGINT) FROM pa WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month') AS first_proposals,
+    (SELECT CAST(coalesce(sum(repeat_proposals), 0) AS BIGINT) FROM pa WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month') AS repeat_proposals,
+    (SELECT CAST(coalesce(sum(issuances), 0) AS BIGINT) FROM mi WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month') AS issuances,
+    (SELECT coalesce(sum(CAST(volume_usd AS DECIMAL(38,2))), 0) FROM pv WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month') AS volume,
+    (SELECT coalesce(avg(adoption_pct) FILTER (WHERE adoption_pct > 0), 0) FROM ar WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month') AS adoption
+),
+c AS (
+  SELECT *, CAST(proposals AS HUGEINT) * 100 AS c1, CAST(first_proposals AS HUGEINT) * 100 AS c2,
+    CAST(repeat_proposals AS HUGEINT) * 100 AS c3, CAST(issuances AS HUGEINT) * 100 AS c4,
+    CAST(volume * 100 AS HUGEINT) AS c5 FROM t
+),
+d AS (
+  SELECT *, list_transform([c1, c2, c3, c4, c5], lambda x:
+    CASE WHEN x >= 100000000000 THEN CAST((2 * x * 10 + 100000000000) // 200000000000 // 10 AS VARCHAR) || '.' || CAST((2 * x * 10 + 100000000000) // 200000000000 % 10 AS VARCHAR) || 'B'
+         WHEN x >= 100000000 THEN CAST((2 * x * 10 + 100000000) // 200000000 // 10 AS VARCHAR) || '.' || CAST((2 * x * 10 + 100000000) // 200000000 % 10 AS VARCHAR) || 'M'
+         WHEN x >= 100000 THEN CAST((2 * x * 10 + 100000) // 200000 // 10 AS VARCHAR) || '.' || CAST((2 * x * 10 + 100000) // 200000 % 10 AS VARCHAR) || 'K'
+         ELSE format('{:,}', CAST(floor(x / 100.0 + 0.5) AS BIGINT)) END) AS l FROM c
+)
+SELECT proposals, first_proposals, repeat_proposals, issuances,
+  CAST(volume AS DOUBLE) AS volume_usd, CAST(adoption AS DOUBLE) AS mean_adoption_pct,
+  l[1] AS proposals_label, l[2] AS first_label, l[3] AS repeat_label, l[4] AS issuances_label,
+  '$$' || l[5] AS volume_label,
+  CASE WHEN adoption <> 0 THEN CAST(round(CAST(adoption AS DECIMAL(38,6)), 1) AS VARCHAR) || '%' ELSE '—' END
+    AS adoption_label
+FROM d

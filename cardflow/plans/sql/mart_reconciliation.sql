@@ -1,0 +1,22 @@
+-- Number of keys breaking each cross-mart invariant.
+WITH pa AS ($proposal_activity), mi AS ($monthly_issuances), pv AS ($purchase_volume),
+es AS ($early_spend), ar AS ($adoption_rate), vp AS ($volume_by_product),
+checks AS (
+  SELECT 'first_plus_repeat' AS check_name,
+    (SELECT count(*) FROM pa WHERE first_proposals + repeat_proposals <> proposals) AS mismatches
+  UNION ALL SELECT 'issuances_match', (SELECT count(*) FROM (
+    SELECT month, site, sum(d) AS d FROM (
+      SELECT month, site, issuances AS d FROM mi WHERE site IS NOT NULL
+      UNION ALL SELECT month, site, -issuances FROM ar WHERE site IS NOT NULL) GROUP BY 1, 2)
+    WHERE d <> 0)
+  UNION ALL SELECT 'cohort_within_issuances', (SELECT count(*) FROM es LEFT JOIN (
+      SELECT month, site, product_id, sum(issuances) AS i FROM mi GROUP BY 1, 2, 3) x
+    ON x.month = es.month AND x.site IS NOT DISTINCT FROM es.site
+      AND x.product_id IS NOT DISTINCT FROM es.product_id
+    WHERE es.accounts > coalesce(x.i, 0))
+  UNION ALL SELECT 'volume_by_product_total', (SELECT count(*) FROM (
+    SELECT month, site, sum(d) AS d FROM (
+      SELECT month, site, transactions AS d FROM vp
+      UNION ALL SELECT month, site, -transactions FROM pv) GROUP BY 1, 2) WHERE d <> 0)
+)
+SELECT check_name, CAST(mismatches AS BIGINT) AS mismatches, mismatches = 0 AS ok FROM checks

@@ -1,0 +1,6 @@
+-- First and repeat proposals per month of the default slice.
+WITH m AS ($proposal_activity)
+SELECT month, CAST(sum(first_proposals) AS BIGINT) AS first_proposals,
+       CAST(sum(repeat_proposals) AS BIGINT) AS repeat_proposals
+FROM m WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month'
+GROUP BY 1

@@ -1,0 +1,4 @@
+-- proposal_activity rows inside the default dashboard slice.
+WITH m AS ($proposal_activity)
+SELECT * FROM m
+WHERE site IN ('MLA', 'MLB', 'MLM') AND month BETWEEN '$first_month' AND '$last_month'

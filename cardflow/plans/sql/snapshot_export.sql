@@ -1,0 +1,8 @@
+-- JSON records written per mart: one per mart row.
+WITH pa AS ($proposal_activity), mi AS ($monthly_issuances), pv AS ($purchase_volume),
+es AS ($early_spend), ar AS ($adoption_rate)
+SELECT 'proposal_activity' AS mart, (SELECT count(*) FROM pa) AS rows
+UNION ALL SELECT 'monthly_issuances', (SELECT count(*) FROM mi)
+UNION ALL SELECT 'purchase_volume', (SELECT count(*) FROM pv)
+UNION ALL SELECT 'early_spend', (SELECT count(*) FROM es)
+UNION ALL SELECT 'adoption_rate', (SELECT count(*) FROM ar)
