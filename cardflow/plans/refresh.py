@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -87,14 +87,17 @@ def snapshot_metadata(
 
 
 def _write_counted(df: DataFrame, path: str, fmt: str) -> int:
-    """Write ``df`` replacing ``path`` and return the number of rows written, in one pass."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    """Write ``df`` replacing ``path`` and return the number of rows now stored there.
+
+    The count reads the committed table back (Parquet answers it from file footers), so it
+    reports what a reader will see.
+    """
+    writer = df.write.mode("overwrite")
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
     writer.format(fmt).save(path)
-    return int(obs.get.get("rows", 0))
+    reader = df.sparkSession.read.schema(df.schema)
+    return int(reader.format(fmt).load(path).count())
 
 
 def _mark(spark: SparkSession, out: str, mart: str, state: str, as_of: date, rows: int) -> None:
