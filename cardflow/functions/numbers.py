@@ -1,7 +1,7 @@
 """Exact rounding, ratios and display labels.
 
-Money stays DECIMAL until the last step. Ratios are rounded half away from zero with
-integer arithmetic, so a value such as 23 * 100 / 160 = 14.375 becomes 14.38 (a double
+Money stays DECIMAL until the last step. Ratios are exact decimal quotients rounded half
+away from zero once, so a value such as 23 * 100 / 160 = 14.375 becomes 14.38 (a double
 computation gives 14.37) and no intermediate scale can round twice.
 """
 
@@ -23,15 +23,14 @@ def as_integral(x: Column | str, scale: int = 2) -> Column:
     return (_col(x).cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast(_INT)
 
 
-def floor_div(a: Column, b: Column) -> Column:
-    """Exact floor(a / b) for integral DECIMAL(38,0) values with b > 0."""
-    return ((a - F.pmod(a, b)) / b).cast(_INT)
+def exact_quotient(n: Column, d: Column) -> Column:
+    """``n / d`` for integral values, null when ``d`` is 0, keeping 14 decimal places.
 
-
-def half_up_quotient(n: Column, d: Column) -> Column:
-    """round(n / d) to an integer, halves away from zero, for integral n and d > 0."""
-    q = floor_div(F.abs(n) * 2 + d, d * 2)
-    return F.when(n < 0, -q).otherwise(q)
+    The operand precisions are chosen so Spark's decimal division keeps scale 14 (numerators
+    below 1e24, denominators below 1e22): a later rounding to a few places then sees the
+    true quotient, never one already rounded at a coarser scale.
+    """
+    return F.try_divide(n.cast("decimal(24,0)"), d.cast("decimal(22,0)"))
 
 
 def rounded_ratio(
@@ -42,11 +41,9 @@ def rounded_ratio(
     ``num`` and ``den`` are exact numbers (integers or decimals with at most ``scale``
     places). The result is null when ``den`` is 0 or null.
     """
-    n = (as_integral(num, scale) * F.lit(factor * 10**places)).cast(_INT)
-    d = as_integral(den, scale)
-    q = half_up_quotient(F.when(d < 0, -n).otherwise(n), F.abs(d))
-    value = (q.cast(_INT) / F.lit(10**places)).cast("double")
-    return F.when(d != 0, value)
+    n = as_integral(num, scale) * F.lit(factor)
+    q = exact_quotient(n, as_integral(den, scale))
+    return F.round(q, places).cast("double")
 
 
 def safe_percent(num: Column | str, den: Column | str, places: int = 2) -> Column:
@@ -87,19 +84,16 @@ def _one_place(x: Column) -> Column:
 def compact_number(x: Column | str, money: bool = False) -> Column:
     """Short display label: 1.2B, 3.4M, 5.6K from the thousands, else a rounded integer with commas.
 
-    Suffixed values keep one decimal, rounded half up in exact integer arithmetic on cents.
-    ``money`` adds one leading '$'.
+    Suffixed values keep one decimal, rounded half up on the exact quotient. ``money`` adds
+    one leading '$'.
     """
     v = _col(x).cast("decimal(38,2)")
     power = F.when(v >= F.lit(10**9), 9).when(v >= F.lit(10**6), 6).when(v >= F.lit(10**3), 3)
     suffix = F.when(power == 9, "B").when(power == 6, "M").otherwise("K")
-    divisor = F.pow(F.lit(10.0), power + 2).cast(_INT)
-    tenths = half_up_quotient(as_integral(v, 2) * F.lit(10), divisor)
-    scaled = F.concat(
-        floor_div(tenths, F.lit(10).cast(_INT)).cast("string"), F.lit("."),
-        F.pmod(tenths, F.lit(10).cast(_INT)).cast("string"), suffix,
+    scaled = F.round(exact_quotient(as_integral(v, 2), F.pow(F.lit(10.0), power + 2)), 1)
+    label = F.coalesce(
+        F.concat(scaled.cast("string"), suffix), F.format_number(round_whole(v), 0)
     )
-    label = F.when(power.isNull(), F.format_number(round_whole(v), 0)).otherwise(scaled)
     return F.concat(F.lit("$"), label) if money else label
 
 

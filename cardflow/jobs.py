@@ -443,3 +443,6 @@ def load_accounts(spark: SparkSession, tables_dir: str, out: str | None = None)
 def load_purchases(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or work_dir(spark, "loaded", unique=True)
     return loaders.load_purchases(spark, table_path(tables_dir, "card_purchases"), out)
+
+
+account_status_mix = _accounts_report(analytics.account_status_mix)

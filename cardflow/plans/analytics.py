@@ -857,3 +857,19 @@ def merchant_directory(purchases: DataFrame) -> DataFrame:
     return out.select("merchant_id", "display_name", "variants", "operations", "mcc").orderBy(
         "merchant_id"
     )
+
+
+def account_status_mix(accounts: DataFrame, period: Period) -> DataFrame:
+    """Accounts issued in the period per issue month, site, product and current status.
+
+    Each account counts once, as its de-duplicated row; share_pct is its status's share of
+    the month's and site's accounts.
+    """
+    rows = dedup_accounts(accounts).where(in_period("created_at", period))
+    per = rows.groupBy(
+        month_key("created_at").alias("month"), "site", "product_id", "status"
+    ).agg(F.count("*").alias("accounts"))
+    total = F.sum("accounts").over(Window.partitionBy("month", "site"))
+    return per.withColumn("share_pct", safe_percent(F.col("accounts"), total)).orderBy(
+        "month", "site", "product_id", "status"
+    )
