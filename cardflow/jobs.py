@@ -59,14 +59,27 @@ def adoption_rate(
 # Views over the marts of one snapshot
 
 
-def _marts(tables: CardTables, period: Period, floor: date = DEFAULT_FLOOR) -> dict[str, DataFrame]:
-    return {
-        "proposal_activity": marts.proposal_activity(tables, period, floor),
-        "monthly_issuances": marts.monthly_issuances(tables, period),
-        "purchase_volume": marts.purchase_volume(tables, period),
-        "early_spend": marts.early_spend(tables, period),
-        "adoption_rate": marts.adoption_rate(tables, period, floor),
+def _marts(
+    tables: CardTables, period: Period, names: tuple[str, ...], floor: date = DEFAULT_FLOOR
+) -> dict[str, DataFrame]:
+    """The marts ``names`` as lazy plans, for reports that read each mart once."""
+    build = {
+        "proposal_activity": lambda: marts.proposal_activity(tables, period, floor),
+        "monthly_issuances": lambda: marts.monthly_issuances(tables, period),
+        "purchase_volume": lambda: marts.purchase_volume(tables, period),
+        "early_spend": lambda: marts.early_spend(tables, period),
+        "adoption_rate": lambda: marts.adoption_rate(tables, period, floor),
     }
+    return {n: build[n]() for n in names}
+
+
+def _snapshot(
+    spark: SparkSession, tables: CardTables, period: Period, floor: date = DEFAULT_FLOOR
+) -> dict[str, DataFrame]:
+    """The five marts written once under the shared work folder and read back, for reports
+    that read a mart more than once."""
+    out = work_dir(spark, "snapshots", unique=True)
+    return refresh.materialize_marts(spark, tables, period, out, floor)
 
 
 def _slice(period: Period, **kw) -> Slice:
@@ -93,7 +106,10 @@ def kpi_summary(
     tables, period = _load(spark, tables_dir, as_of)
     s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
                product_name=product_name, card_type=card_type)
-    return views.kpi_summary(_marts(tables, period), s)
+    return views.kpi_summary(
+        _marts(tables, period, ("proposal_activity", "monthly_issuances", "purchase_volume",
+                                "adoption_rate")), s
+    )
 
 
 def proposal_series(
@@ -152,7 +168,7 @@ def dashboard_views(
     tables, period = _load(spark, tables_dir, as_of)
     s = _slice(period, sites=sites, first_month=first_month, last_month=last_month,
                product_name=product_name, card_type=card_type)
-    return views.dashboard_views(_marts(tables, period), s)
+    return views.dashboard_views(_snapshot(spark, tables, period), s)
 
 
 def product_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +327,9 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_summary(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     tables, period = _load(spark, tables_dir, as_of)
-    return analytics.funnel_summary(_marts(tables, period))
+    return analytics.funnel_summary(
+        _marts(tables, period, ("proposal_activity", "purchase_volume", "adoption_rate"))
+    )
 
 
 def mart_reconciliation(
@@ -319,7 +337,7 @@ def mart_reconciliation(
 ) -> DataFrame:
     tables, period = _load(spark, tables_dir, as_of)
     return analytics.mart_reconciliation(
-        _marts(tables, period), analytics.volume_by_product(tables, period)
+        _snapshot(spark, tables, period), analytics.volume_by_product(tables, period)
     )
 
 

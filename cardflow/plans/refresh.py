@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -139,6 +140,36 @@ def _write_mart(
         return False, 0, f"{type(exc).__name__}: {exc}"[:2000]
 
 
+def materialize_marts(
+    spark: SparkSession,
+    tables: CardTables,
+    period: Period,
+    out: str,
+    floor: date = DEFAULT_FLOOR,
+    days: int = EARLY_SPEND_DAYS,
+    names: tuple[str, ...] = MART_NAMES,
+) -> dict[str, DataFrame]:
+    """Write the marts ``names`` of one period under ``out`` and return them read back.
+
+    Views that read a mart more than once then use one snapshot instead of recomputing the
+    mart (and the purchases de-duplication under it) in every branch. The writes are
+    submitted together from threads so independent stages run side by side.
+    """
+    both = {"purchase_volume", "early_spend"} <= set(names)
+    plan = plan_marts(tables, period, floor, days, share_purchases=both)
+
+    def write(m: str) -> None:
+        plan.frames[m]().write.mode("overwrite").parquet(os.path.join(out, m))
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for f in [pool.submit(write, m) for m in names]:
+                f.result()
+    finally:
+        plan.release()
+    return {m: spark.read.schema(MART_SCHEMAS[m]).parquet(os.path.join(out, m)) for m in names}
+
+
 def dashboard_refresh(
     spark: SparkSession,
     tables: CardTables,
@@ -157,11 +188,10 @@ def dashboard_refresh(
     as_of = as_of or date.today()
     period = Period.trailing(as_of)
     plan = plan_marts(tables, period, floor, days)
-    status = []
     try:
-        for mart in marts:
-            ok, rows, err = _write_mart(spark, plan, mart, out, as_of, fmt)
-            status.append((mart, ok, rows, err))
+        with ThreadPoolExecutor(max_workers=max(1, len(marts))) as pool:
+            results = [pool.submit(_write_mart, spark, plan, m, out, as_of, fmt) for m in marts]
+            status = [(m, *f.result()) for m, f in zip(marts, results)]
     finally:
         plan.release()
     meta = snapshot_metadata(spark, period, as_of)
@@ -192,12 +222,14 @@ def dashboard_refresh_resume(
     ))
     status = []
     try:
-        for mart in MART_NAMES:
-            if mart in done:
-                status.append((mart, "kept", done[mart], True))
-                continue
-            ok, rows, _ = _write_mart(spark, plan, mart, out, as_of, fmt)
-            status.append((mart, "written", rows, ok))
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            written = {m: pool.submit(_write_mart, spark, plan, m, out, as_of, fmt) for m in todo}
+            for mart in MART_NAMES:
+                if mart in done:
+                    status.append((mart, "kept", done[mart], True))
+                else:
+                    ok, rows, _ = written[mart].result()
+                    status.append((mart, "written", rows, ok))
     finally:
         plan.release()
     if all(s[3] for s in status):
@@ -224,11 +256,13 @@ def snapshot_export(
     as_of = as_of or date.today()
     period = Period.trailing(as_of)
     plan = plan_marts(tables, period, floor, days)
-    counts = []
     try:
-        for mart in MART_NAMES:
-            rows = _write_counted(plan.frames[mart](), os.path.join(out, mart), "json")
-            counts.append((mart, rows))
+        with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
+            written = {
+                m: pool.submit(_write_counted, plan.frames[m](), os.path.join(out, m), "json")
+                for m in MART_NAMES
+            }
+            counts = [(m, written[m].result()) for m in MART_NAMES]
     finally:
         plan.release()
     snapshot_metadata(spark, period, as_of).coalesce(1).write.mode("overwrite").option(

@@ -46,9 +46,18 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = True) -> DataFrame:
-    schema = TABLE_SCHEMAS.get(name) if strict else None
-    return scan_table(spark, table_path(tables_dir, name), schema)
+def read_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = False) -> DataFrame:
+    """Read a card table under its declared schema.
+
+    By default the declared schema is handed to the reader, which skips inferring it from
+    the file footers; a stored column of another type then fails when read. ``strict``
+    instead compares the stored schema first and refuses any difference up front.
+    """
+    schema = TABLE_SCHEMAS[name]
+    path = table_path(tables_dir, name)
+    if strict:
+        return scan_table(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
