@@ -57,13 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A folder under the shared checkpoint folder for tables a job writes.
 
-    ``unique`` appends a fresh id so that one run never sees another's files.
+    Without a checkpoint folder the session's warehouse folder (where managed tables live)
+    is used. ``unique`` appends a fresh id so that one run never sees another's files.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output location or set it"
-        )
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     path = os.path.join(root.rstrip("/"), "cardflow", *parts)
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
