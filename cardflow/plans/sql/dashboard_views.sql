@@ -1,0 +1,15 @@
+-- Every number of the default slice stacked as (view, month, series, value).
+WITH k AS ($kpi_summary), ps AS ($proposal_series), iss AS ($issuance_series),
+vs AS ($volume_series), ads AS ($adoption_series), es AS ($early_spend_series)
+SELECT 'kpi' AS view, NULL::VARCHAR AS month, 'proposals' AS series, CAST(proposals AS DOUBLE) AS value FROM k
+UNION ALL SELECT 'kpi', NULL, 'first_proposals', CAST(first_proposals AS DOUBLE) FROM k
+UNION ALL SELECT 'kpi', NULL, 'repeat_proposals', CAST(repeat_proposals AS DOUBLE) FROM k
+UNION ALL SELECT 'kpi', NULL, 'issuances', CAST(issuances AS DOUBLE) FROM k
+UNION ALL SELECT 'kpi', NULL, 'volume_usd', volume_usd FROM k
+UNION ALL SELECT 'kpi', NULL, 'mean_adoption_pct', mean_adoption_pct FROM k
+UNION ALL SELECT 'proposals', month, 'first', CAST(first_proposals AS DOUBLE) FROM ps
+UNION ALL SELECT 'proposals', month, 'repeat', CAST(repeat_proposals AS DOUBLE) FROM ps
+UNION ALL SELECT 'issuances', month, site, CAST(issuances AS DOUBLE) FROM iss
+UNION ALL SELECT 'volume', month, site, CAST(volume_usd AS DOUBLE) FROM vs
+UNION ALL SELECT 'adoption', month, site, adoption_pct FROM ads
+UNION ALL SELECT 'early_spend', month, product_name, avg_spend_usd FROM es

@@ -14,6 +14,8 @@ from string import Template
 from cardflow.model import DEFAULT_FLOOR, Period
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
+VIEW_NAMES = ("kpi_summary", "proposal_series", "issuance_series", "volume_series",
+              "adoption_series", "early_spend_series")
 
 
 def render(template: str, period: Period, floor: date = DEFAULT_FLOOR, **extra) -> str:
@@ -60,6 +62,9 @@ def compose(
     cutoff = cutoff or datetime.combine(period.end + timedelta(days=1), datetime.min.time())
     parts = {m: render(t, period, floor) for m, t in _mart_templates().items()}
     parts["volume_by_product"] = render(template("volume_by_product"), period, floor)
+    if "$kpi_summary" in text:
+        for view in VIEW_NAMES:
+            parts[view] = render(template(view), period, floor, **parts)
     return render(text, period, floor, cutoff=cutoff.isoformat(sep=" "), **parts)
 
 
