@@ -84,14 +84,15 @@ def with_label(
     """Add the product's display name, falling back to the id's digits; null for a null id.
 
     Done after aggregation, so the join sees a few rows per month. The products side is a
-    dimension of a dozen rows and goes out as a broadcast when Spark's size estimate allows.
+    dimension of a dozen rows, unique by id, and goes out as a broadcast when Spark's size
+    estimate allows.
     Does nothing when ``df`` has no ``id_col``.
     """
     if id_col not in df.columns:
         return df
     names = products.select(
         F.col("product_id").alias("_label_id"), F.col("product_name").alias("_label_name")
-    ).dropDuplicates(["_label_id"])
+    )
     joined = df.join(names, F.col(id_col) == F.col("_label_id"), "left")
     label = F.when(
         F.col(id_col).isNotNull(),

@@ -13,6 +13,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.operators.ordering import sort_small
 from cardflow.functions.dates import (
     in_period,
     month_index,
@@ -144,7 +145,7 @@ def days_to_first_purchase(early: DataFrame) -> DataFrame:
         "month", "accounts", "activated",
         safe_percent("activated", "accounts").alias("activation_pct"),
         F.col("median_days").cast("int"),
-    ).orderBy("month")
+    ).transform(sort_small, "month")
 
 
 def customer_funnel_stage(tables: CardTables) -> DataFrame:
@@ -231,7 +232,7 @@ def proposal_to_account_conversion(
     return out.select(
         month_key("first_month").alias("month"), "site", "new_customers", "converted",
         safe_percent("converted", "new_customers").alias("conversion_pct"),
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 def proposal_to_account_lag(
@@ -261,7 +262,7 @@ def proposal_to_account_lag(
     return pct.select(
         "month", "site", F.col("accounts").cast("bigint"),
         F.col("median_lag_days").cast("int"), F.col("p90_lag_days").cast("int"),
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 # Purchase mixes and rates
@@ -296,7 +297,7 @@ def volume_by_product(tables: CardTables, period: Period) -> DataFrame:
     )
     return with_label(agg, tables.products).select(
         "month", "site", "product_id", "product_name", "volume_usd", "transactions"
-    ).orderBy("month", "site", "product_id")
+    ).transform(sort_small, "month", "site", "product_id")
 
 
 def approval_rate(purchases: DataFrame, period: Period) -> DataFrame:
@@ -309,7 +310,7 @@ def approval_rate(purchases: DataFrame, period: Period) -> DataFrame:
     out = decided.groupBy(month_key("purchased_at").alias("month"), "site", "card_type").agg(
         F.count("*").alias("attempts"), F.count_if(F.col("status") == "approved").alias("approved")
     )
-    return out.withColumn("approval_pct", safe_percent("approved", "attempts")).orderBy(
+    return out.withColumn("approval_pct", safe_percent("approved", "attempts")).transform(sort_small, 
         "month", "site", "card_type"
     )
 
@@ -324,7 +325,7 @@ def refund_ratio(purchases: DataFrame, period: Period) -> DataFrame:
         ),
         exact_sum(F.when(F.col("op_type") == "refund", F.col("amount_usd"))).alias("refund_usd"),
     )
-    return out.withColumn("refund_pct", safe_percent("refund_usd", "purchase_usd")).orderBy(
+    return out.withColumn("refund_pct", safe_percent("refund_usd", "purchase_usd")).transform(sort_small, 
         "month", "site"
     )
 
@@ -342,7 +343,7 @@ def monthly_active_accounts(purchases: DataFrame, period: Period) -> DataFrame:
         F.sum("_n").cast("bigint").alias("transactions"),
         exact_sum("_usd").alias("volume_usd"),
     )
-    return out.orderBy("month", "site")
+    return out.transform(sort_small, "month", "site")
 
 
 def ticket_percentiles(purchases: DataFrame, period: Period) -> DataFrame:
@@ -354,7 +355,7 @@ def ticket_percentiles(purchases: DataFrame, period: Period) -> DataFrame:
     return pct.select(
         "month", "site", F.col("n").cast("bigint"),
         *[F.col(c).cast("decimal(18,2)") for c in ("p50", "p90", "p99")],
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 def top_accounts_by_volume(purchases: DataFrame, period: Period, k: int = 10) -> DataFrame:
@@ -365,7 +366,7 @@ def top_accounts_by_volume(purchases: DataFrame, period: Period, k: int = 10) ->
     per = rows.groupBy("month", "site", "account_id").agg(
         exact_sum("amount_usd").alias("volume_usd"), F.count("*").alias("transactions")
     )
-    return top_k_with_ties(per, ["month", "site"], "volume_usd", k).orderBy(
+    return top_k_with_ties(per, ["month", "site"], "volume_usd", k).transform(sort_small, 
         "month", "site", "rank", "account_id"
     )
 
@@ -383,7 +384,7 @@ def top_merchants_by_volume(purchases: DataFrame, period: Period, k: int = 20) -
         F.sum("_n").cast("bigint").alias("transactions"),
         F.count("account_id").alias("accounts"),
     )
-    return top_k_with_ties(per, ["month", "site"], "volume_usd", k).orderBy(
+    return top_k_with_ties(per, ["month", "site"], "volume_usd", k).transform(sort_small, 
         "month", "site", "rank", "merchant_id"
     )
 
@@ -399,7 +400,7 @@ def merchant_category_mix(purchases: DataFrame, period: Period) -> DataFrame:
     per = rows.groupBy("month", "site", "mcc").agg(
         exact_sum("amount_usd").alias("volume_usd"), F.count("*").alias("transactions")
     )
-    return _share_of_group(per, "volume_usd", ["month", "site"]).orderBy("month", "site", "mcc")
+    return _share_of_group(per, "volume_usd", ["month", "site"]).transform(sort_small, "month", "site", "mcc")
 
 
 def installment_mix(purchases: DataFrame, period: Period) -> DataFrame:
@@ -410,7 +411,7 @@ def installment_mix(purchases: DataFrame, period: Period) -> DataFrame:
     )
     return _share_of_group(per, "transactions", ["month", "site"]).select(
         "month", "site", "installments", "transactions", "volume_usd", "share_pct"
-    ).orderBy("month", "site", "installments")
+    ).transform(sort_small, "month", "site", "installments")
 
 
 # Cohorts and series over the months of the period
@@ -444,7 +445,7 @@ def cohort_retention(accounts: DataFrame, purchases: DataFrame, period: Period)
         "cohort_accounts",
         F.col("active_accounts").cast("bigint"),
         safe_percent("active_accounts", "cohort_accounts").alias("retention_pct"),
-    ).orderBy("cohort_month", "months_since")
+    ).transform(sort_small, "cohort_month", "months_since")
 
 
 def _site_month_grid(sites: DataFrame, months: list[date]) -> DataFrame:
@@ -481,7 +482,7 @@ def volume_year_over_year(purchases: DataFrame, period: Period) -> DataFrame:
     return out.withColumn(
         "yoy_pct",
         safe_percent(F.col("volume_usd") - F.col("prior_year_usd"), F.col("prior_year_usd")),
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 def rolling_volume_3m(purchases: DataFrame, period: Period) -> DataFrame:
@@ -498,7 +499,7 @@ def rolling_volume_3m(purchases: DataFrame, period: Period) -> DataFrame:
     )
     return out.where(F.col("month") >= period.first_month).select(
         "month", "site", "volume_usd", "rolling_3m_usd"
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 def _monthly_issuance_counts(accounts: DataFrame, first: date, last: date, dims) -> DataFrame:
@@ -527,7 +528,7 @@ def issuance_growth_mom(accounts: DataFrame, period: Period) -> DataFrame:
         safe_percent(F.col("issuances") - F.col("prev_issuances"), F.col("prev_issuances")).alias(
             "growth_pct"
         ),
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 def cumulative_issuances(accounts: DataFrame, period: Period) -> DataFrame:
@@ -550,7 +551,7 @@ def cumulative_issuances(accounts: DataFrame, period: Period) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     out = out.withColumn("cumulative", F.sum("issuances").over(w).cast("bigint"))
-    return out.select(*keys, "issuances", "cumulative").orderBy("month", "site", "product_id")
+    return out.select(*keys, "issuances", "cumulative").transform(sort_small, "month", "site", "product_id")
 
 
 def issuance_grid_densify(accounts: DataFrame, period: Period) -> DataFrame:
@@ -563,7 +564,7 @@ def issuance_grid_densify(accounts: DataFrame, period: Period) -> DataFrame:
     out = grid.join(counts, ["site", "month"], "left")
     return out.select(
         "month", "site", F.coalesce("_n", F.lit(0)).cast("bigint").alias("issuances")
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 def daily_volume_anomalies(purchases: DataFrame, period: Period, lookback: int = 28) -> DataFrame:
@@ -597,7 +598,7 @@ def daily_volume_anomalies(purchases: DataFrame, period: Period, lookback: int =
     return flagged.select(
         "day", "site", F.col("v").alias("volume_usd"), "baseline_mean", "baseline_std",
         ((F.col("v") - F.col("baseline_mean")) / F.col("baseline_std")).alias("z"),
-    ).orderBy("day", "site")
+    ).transform(sort_small, "day", "site")
 
 
 # Lists for follow-up
@@ -714,7 +715,7 @@ def funnel_summary(marts: dict[str, DataFrame]) -> DataFrame:
         money_double(F.coalesce(F.sum("_usd"), F.lit(0))).alias("volume_usd"),
         zero("transactions"),
     )
-    return out.orderBy("month", "site")
+    return out.transform(sort_small, "month", "site")
 
 
 def mart_reconciliation(marts: dict[str, DataFrame], by_product: DataFrame) -> DataFrame:
@@ -787,7 +788,7 @@ def late_arrival_report(tables: CardTables) -> DataFrame:
     out = one(tables.proposals, "card_proposals", "created_at").unionByName(
         one(tables.accounts, "card_accounts", "created_at")
     ).unionByName(one(tables.purchases, "card_purchases", "purchased_at"))
-    return out.orderBy("table_name", "month", "site")
+    return out.transform(sort_small, "table_name", "month", "site")
 
 
 def data_quality_report(tables: CardTables) -> DataFrame:
@@ -854,9 +855,7 @@ def merchant_directory(purchases: DataFrame) -> DataFrame:
         F.count_distinct("merchant_name").alias("variants"), F.count("*").alias("operations")
     )
     out = totals.join(best_name, "merchant_id", "left").join(best_code, "merchant_id", "left")
-    return out.select("merchant_id", "display_name", "variants", "operations", "mcc").orderBy(
-        "merchant_id"
-    )
+    return out.select("merchant_id", "display_name", "variants", "operations", "mcc")
 
 
 def account_status_mix(accounts: DataFrame, period: Period) -> DataFrame:
@@ -870,6 +869,6 @@ def account_status_mix(accounts: DataFrame, period: Period) -> DataFrame:
         month_key("created_at").alias("month"), "site", "product_id", "status"
     ).agg(F.count("*").alias("accounts"))
     total = F.sum("accounts").over(Window.partitionBy("month", "site"))
-    return per.withColumn("share_pct", safe_percent(F.col("accounts"), total)).orderBy(
+    return per.withColumn("share_pct", safe_percent(F.col("accounts"), total)).transform(sort_small, 
         "month", "site", "product_id", "status"
     )

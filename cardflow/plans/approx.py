@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.operators.ordering import sort_small
 from cardflow.functions.dates import in_period, month_key
 from cardflow.model import Period
 from cardflow.operators.versions import approved_purchases
@@ -36,7 +37,7 @@ def active_accounts_approx(purchases: DataFrame, period: Period) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("account_id", HLL_LG_K))
         .cast("double").alias("approx_active_accounts")
     )
-    return out.orderBy("month", "site")
+    return out.transform(sort_small, "month", "site")
 
 
 def distinct_customers_approx(proposals: DataFrame, period: Period) -> DataFrame:
@@ -48,7 +49,7 @@ def distinct_customers_approx(proposals: DataFrame, period: Period) -> DataFrame
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K))
         .cast("double").alias("approx_customers")
     )
-    return out.orderBy("month", "site")
+    return out.transform(sort_small, "month", "site")
 
 
 def spend_quantiles_approx(purchases: DataFrame, period: Period) -> DataFrame:
@@ -67,7 +68,7 @@ def spend_quantiles_approx(purchases: DataFrame, period: Period) -> DataFrame:
     return out.select(
         "month", "site", "n",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
-    ).orderBy("month", "site")
+    ).transform(sort_small, "month", "site")
 
 
 def heavy_hitter_accounts_approx(
@@ -89,7 +90,7 @@ def heavy_hitter_accounts_approx(
     )
     return shares.where(F.col("approx_share") >= F.lit(min_share)).select(
         "month", "site", "account_id", "approx_share"
-    ).orderBy("month", "site", F.col("approx_share").desc())
+    ).transform(sort_small, "month", "site", F.col("approx_share").desc())
 
 
 def purchase_sample_stratified(

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.operators.ordering import sort_small
 from cardflow.functions.numbers import (
     compact_number,
     mean_half_up,
@@ -77,7 +78,7 @@ def proposal_series(m1: DataFrame, s: Slice) -> DataFrame:
         F.sum("first_proposals").cast("bigint").alias("first_proposals"),
         F.sum("repeat_proposals").cast("bigint").alias("repeat_proposals"),
     )
-    return out.orderBy("month")
+    return out.transform(sort_small, "month")
 
 
 def issuance_series(m2: DataFrame, s: Slice) -> DataFrame:
@@ -86,7 +87,7 @@ def issuance_series(m2: DataFrame, s: Slice) -> DataFrame:
         F.sum("issuances").cast("bigint").alias("issuances")
     )
     out = _pivot_long(cells, "site", "issuances", list(s.sites), 0)
-    return out.select("month", "site", F.col("issuances").cast("bigint")).orderBy("month", "site")
+    return out.select("month", "site", F.col("issuances").cast("bigint")).transform(sort_small, "month", "site")
 
 
 def volume_series(m3: DataFrame, s: Slice) -> DataFrame:
@@ -96,7 +97,7 @@ def volume_series(m3: DataFrame, s: Slice) -> DataFrame:
         .alias("volume_usd")
     )
     out = _pivot_long(cells, "site", "volume_usd", list(s.sites), 0)
-    return out.select("month", "site", F.col("volume_usd").cast("bigint")).orderBy("month", "site")
+    return out.select("month", "site", F.col("volume_usd").cast("bigint")).transform(sort_small, "month", "site")
 
 
 def early_spend_series(m4: DataFrame, s: Slice) -> DataFrame:
@@ -113,7 +114,7 @@ def early_spend_series(m4: DataFrame, s: Slice) -> DataFrame:
     out = _pivot_long(cells, "product_name", "avg_spend_usd", None, None)
     return out.select(
         "month", "product_name", F.col("avg_spend_usd").cast("double")
-    ).orderBy("month", F.col("product_name").asc_nulls_first())
+    ).transform(sort_small, "month", F.col("product_name").asc_nulls_first())
 
 
 def adoption_series(m5: DataFrame, s: Slice) -> DataFrame:
@@ -121,7 +122,7 @@ def adoption_series(m5: DataFrame, s: Slice) -> DataFrame:
     rows = slice_mart(m5, Slice(s.sites, s.first_month, s.last_month))
     cells = rows.groupBy("month", "site").agg(F.max("adoption_pct").alias("adoption_pct"))
     out = _pivot_long(cells, "site", "adoption_pct", list(s.sites), None)
-    return out.select("month", "site", F.col("adoption_pct").cast("double")).orderBy(
+    return out.select("month", "site", F.col("adoption_pct").cast("double")).transform(sort_small, 
         "month", "site"
     )
 
@@ -236,7 +237,7 @@ def product_labels(proposals: DataFrame, accounts: DataFrame, products: DataFram
     ids = proposals.select("product_id").union(accounts.select("product_id")).distinct()
     names = products.select(
         F.col("product_id").alias("_pid"), F.col("product_name").alias("_pname")
-    ).dropDuplicates(["_pid"])
+    )
     joined = ids.join(names, F.col("product_id") == F.col("_pid"), "left")
     return joined.select(
         "product_id",
@@ -245,4 +246,4 @@ def product_labels(proposals: DataFrame, accounts: DataFrame, products: DataFram
             F.coalesce(F.col("_pname"), F.col("product_id").cast("string")),
         ).alias("product_name"),
         F.when(F.col("product_id").isNotNull(), F.col("_pid").isNotNull()).alias("known"),
-    ).orderBy("product_id")
+    ).transform(sort_small, "product_id")
