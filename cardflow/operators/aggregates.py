@@ -93,14 +93,6 @@ def top_k_with_ties(
     return ranked.where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
-def sum_or_zero(c: Column | str, cast: str | None = None) -> Column:
-    """Sum that is 0 (not null) on empty or all-null input."""
-    col = F.col(c) if isinstance(c, str) else c
-    if cast:
-        col = col.cast(cast)
-    return F.coalesce(F.sum(col), F.lit(0).cast(cast) if cast else F.lit(0))
-
-
 def exact_sum(c: Column | str) -> Column:
     """Exact DECIMAL(28,2) sum of money; 0 when there is nothing to add."""
     col = F.col(c) if isinstance(c, str) else c

@@ -36,20 +36,28 @@ def join_within_days(
     anchor_day: str,
     event_day: str,
     days: int,
+    buckets: int = NULL_KEY_BUCKETS,
 ) -> DataFrame:
     """Left join of events whose day lies from the anchor's day through ``days`` days later.
 
     Equal ``key`` plus a date range: planned as an equi-join with a residual condition,
     never a nested loop. Event filters belong on ``events`` before the call (an outer join
-    must not drop anchors without events).
+    must not drop anchors without events). Anchors with a null key cannot match; they are
+    salted so that they do not land on one reducer. Pre-aggregate events to one row per
+    key and day first when a key can be hot.
     """
-    ev = events.withColumnRenamed(key, "_ev_key")
+    salt = F.when(
+        F.col(key).isNull(), F.pmod(F.xxhash64(*anchors.columns), F.lit(buckets)) + 1
+    ).otherwise(0)
+    lhs = anchors.withColumn("_salt", salt.cast("int"))
+    rhs = events.withColumnRenamed(key, "_ev_key").withColumn("_ev_salt", F.lit(0))
     cond = (
         (F.col(key) == F.col("_ev_key"))
+        & (F.col("_salt") == F.col("_ev_salt"))
         & (F.col(event_day) >= F.col(anchor_day))
         & (F.col(event_day) <= F.date_add(F.col(anchor_day), days))
     )
-    return anchors.join(ev, cond, "left").drop("_ev_key")
+    return lhs.join(rhs, cond, "left").drop("_salt", "_ev_salt", "_ev_key")
 
 
 def align_counts(
@@ -111,7 +119,8 @@ def densify(
 ) -> DataFrame:
     """Complete ``index`` rows x ``series`` values in long form, filling gaps with ``fill``.
 
-    ``series`` is a short caller-given list (sites of a slice), so it travels as a literal.
+    ``series`` is a short caller-given list (the sites of a slice, the months of a period),
+    so it travels as a literal and the grid needs no join of its own.
     """
     grid = index.withColumn(series_col, F.explode(F.array(*[F.lit(s) for s in series])))
     keys = [*index.columns, series_col]

@@ -22,6 +22,7 @@ from cardflow.functions.dates import (
     on_dates,
     seconds_between,
     ts_lit,
+    whole_days_between,
 )
 from cardflow.functions.numbers import money_double, safe_percent
 from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, Period
@@ -34,7 +35,12 @@ from cardflow.operators.aggregates import (
     nearest_rank_percentiles,
     top_k_with_ties,
 )
-from cardflow.operators.joins import left_join_spread_nulls, with_label
+from cardflow.operators.joins import (
+    densify,
+    join_within_days,
+    left_join_spread_nulls,
+    with_label,
+)
 from cardflow.operators.ordering import sort_small
 from cardflow.operators.versions import (
     account_issue_dates,
@@ -101,15 +107,8 @@ def account_window_activity(
     """
     issued = account_issue_dates(accounts, extra).where(F.col("issued_on").between(first, last))
     approved = approved_purchases(purchases, ["account_id", "amount_usd", "purchased_at"])
-    daily = daily_spend(approved, first, last + timedelta(days=days)).withColumnRenamed(
-        "account_id", "_d_account"
-    )
-    cond = (
-        (F.col("account_id") == F.col("_d_account"))
-        & (F.col("day") >= F.col("issued_on"))
-        & (F.col("day") <= F.date_add(F.col("issued_on"), days))
-    )
-    joined = issued.join(daily, cond, "left")
+    daily = daily_spend(approved, first, last + timedelta(days=days))
+    joined = join_within_days(issued, daily, "account_id", "issued_on", "day", days)
     return joined.groupBy("account_id", "issued_on", "issued_at", *extra).agg(
         F.coalesce(F.sum("day_usd"), F.lit(0)).cast("decimal(28,2)").alias("spend_30d"),
         F.coalesce(F.sum("day_ops"), F.lit(0)).cast("bigint").alias("purchases_30d"),
@@ -557,13 +556,12 @@ def issuance_grid_densify(accounts: DataFrame, period: Period) -> DataFrame:
     """Issuances per calendar month and site on a complete grid, 0 where nothing was issued."""
     counts = _monthly_issuance_counts(
         accounts.where(F.col("site").isNotNull()), period.start, period.end, ["site"]
-    )
+    ).withColumnRenamed("_n", "issuances")
     sites = counts.select("site").distinct()
-    grid = _site_month_grid(sites, period.month_starts())
-    out = grid.join(counts, ["site", "month"], "left")
-    return out.select(
-        "month", "site", F.coalesce("_n", F.lit(0)).cast("bigint").alias("issuances")
-    ).transform(sort_small, "month", "site")
+    grid = densify(counts, sites, "month", period.month_keys(), ["issuances"], fill=0)
+    return grid.select("month", "site", F.col("issuances").cast("bigint")).transform(
+        sort_small, "month", "site"
+    )
 
 
 def daily_volume_anomalies(purchases: DataFrame, period: Period, lookback: int = 28) -> DataFrame:
@@ -774,9 +772,7 @@ def late_arrival_report(tables: CardTables) -> DataFrame:
 
     def one(df: DataFrame, name: str, ts: str) -> DataFrame:
         rows = df.where(F.col(ts).isNotNull()).select("site", ts, "loaded_at")
-        delay = F.floor(
-            F.timestamp_diff("MICROSECOND", F.col(ts), F.col("loaded_at")) / F.lit(86_400_000_000)
-        )
+        delay = whole_days_between(F.col(ts), F.col("loaded_at"))
         return rows.groupBy(month_key(ts).alias("month"), "site").agg(
             F.count("*").alias("rows"),
             F.count_if(month_index("loaded_at") > month_index(ts)).alias("late_rows"),
