@@ -27,6 +27,7 @@ from cardflow.functions.dates import date_lit
 from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, MART_NAMES, MART_SCHEMAS, Period
 from cardflow.operators.versions import approved_purchases
 from cardflow.plans import marts as M
+from cardflow.sources.sinks import export_json, write_table
 from cardflow.sources.tables import CardTables
 
 STATUS_SCHEMA = "mart string, ok boolean, rows bigint, error string"
@@ -87,20 +88,6 @@ def snapshot_metadata(
     )
 
 
-def _write_counted(df: DataFrame, path: str, fmt: str) -> int:
-    """Write ``df`` replacing ``path`` and return the number of rows now stored there.
-
-    The count reads the committed table back (Parquet answers it from file footers), so it
-    reports what a reader will see.
-    """
-    writer = df.write.mode("overwrite")
-    if fmt == "json":
-        writer = writer.option("ignoreNullFields", "false")
-    writer.format(fmt).save(path)
-    reader = df.sparkSession.read.schema(df.schema)
-    return int(reader.format(fmt).load(path).count())
-
-
 def _mark(spark: SparkSession, out: str, mart: str, state: str, as_of: date, rows: int) -> None:
     rec = spark.range(1).select(
         F.lit(mart).alias("mart"), F.lit(state).alias("state"),
@@ -131,7 +118,7 @@ def _write_mart(
     path = os.path.join(out, mart)
     _mark(spark, out, mart, "started", as_of, 0)
     try:
-        rows = _write_counted(plan.frames[mart](), path, fmt)
+        rows = write_table(plan.frames[mart](), path, fmt)
         _mark(spark, out, mart, "complete", as_of, rows)
         return True, rows, None
     except Exception as exc:  # one failed mart must not stop the others
@@ -259,7 +246,7 @@ def snapshot_export(
     try:
         with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
             written = {
-                m: pool.submit(_write_counted, plan.frames[m](), os.path.join(out, m), "json")
+                m: pool.submit(export_json, plan.frames[m](), os.path.join(out, m))
                 for m in MART_NAMES
             }
             counts = [(m, written[m].result()) for m in MART_NAMES]
