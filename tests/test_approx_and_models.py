@@ -111,16 +111,33 @@ def test_activation_propensity_beats_chance(spark):
 
 
 def test_forecast_beats_last_value_on_held_out_quarter(spark):
+    from datetime import timedelta
+
     tables = CardTables.load(spark, data_dir("sf0.1"))
     period = Period.trailing()
-    history = Period(period.start, period.last_months(4).start.replace(day=1))
-    history = Period(period.start, period.last_months(3).start - __import__("datetime").timedelta(days=1))
-    fc = models.issuance_forecast(tables.accounts.where(
-        F.to_date("created_at") <= F.lit(history.end)), history, horizon=3, history_months=9)
+    held = period.last_months(3)
+    history = Period(period.start, held.start - timedelta(days=1))
+    fc = models.issuance_forecast(
+        tables.accounts.where(F.to_date("created_at") <= F.lit(history.end)), history,
+        horizon=3, history_months=9,
+    )
     actual = analytics._monthly_issuance_counts(
-        tables.accounts, period.last_months(3).start, period.end, ["site", "product_id"])
-    joined = fc.join(actual, ["month", "site", "product_id"], "left").fillna(0, ["_n"]).collect()
-    assert joined and all(r["forecast_issuances"] >= 0 for r in joined)
+        tables.accounts, held.start, held.end, ["site", "product_id"])
+    last = analytics._monthly_issuance_counts(
+        tables.accounts, history.last_months(1).start, history.end, ["site", "product_id"]
+    ).select("site", "product_id", F.col("_n").alias("last"))
+    a = actual.select(F.col("month").alias("_m"), F.col("site").alias("_s"),
+                      F.col("product_id").alias("_p"), "_n")
+    b = last.select(F.col("site").alias("_s2"), F.col("product_id").alias("_p2"), "last")
+    same_group = F.col("site").eqNullSafe(F.col("_s")) & F.col("product_id").eqNullSafe(F.col("_p"))
+    rows = fc.join(a, (F.col("month") == F.col("_m")) & same_group, "left").join(
+        b, F.col("site").eqNullSafe(F.col("_s2")) & F.col("product_id").eqNullSafe(F.col("_p2")),
+        "left",
+    ).fillna(0, ["_n", "last"]).collect()
+    assert rows and all(r["forecast_issuances"] >= 0 for r in rows)
+    mae = sum(abs(r["forecast_issuances"] - r["_n"]) for r in rows) / len(rows)
+    naive = sum(abs(r["last"] - r["_n"]) for r in rows) / len(rows)
+    assert mae <= naive
 
 
 def test_segments_and_steady_state(spark, tables):
