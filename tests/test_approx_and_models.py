@@ -150,3 +150,21 @@ def test_segments_and_steady_state(spark, tables):
         per_site[r["site"]] = per_site.get(r["site"], 0.0) + r["share"]
         assert 0.0 <= r["share"] <= 1.0
     assert per_site and all(abs(v - 1.0) < 1e-9 for v in per_site.values())
+
+
+def test_early_spend_regression_beats_training_mean(spark):
+    import math
+
+    tables = CardTables.load(spark, data_dir("sf0.1"))
+    period = Period.trailing()
+    floor, train_end, _ = models._train_and_score_window(period)
+    train_mean = models._issuance_features(tables, floor, period.end, 30).where(
+        F.col("issued_on") <= F.lit(train_end)
+    ).agg(F.avg(F.log1p(F.greatest(F.col("spend_30d").cast("double"), F.lit(0.0))))).collect()[0][0]
+    rows = models.early_spend_regression(tables, period).collect()
+    assert rows and all(r["predicted_spend_30d"] >= 0 for r in rows)
+    y = [math.log1p(r["actual_spend_30d"]) for r in rows]
+    yhat = [math.log1p(r["predicted_spend_30d"]) for r in rows]
+    rmse = (sum((a - b) ** 2 for a, b in zip(y, yhat)) / len(y)) ** 0.5
+    base = (sum((a - train_mean) ** 2 for a in y) / len(y)) ** 0.5
+    assert rmse < base
