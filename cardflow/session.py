@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,10 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A folder under the shared checkpoint folder for tables a job writes.
 
-    Without a checkpoint folder the session's warehouse folder (where managed tables live)
-    is used. ``unique`` appends a fresh id so that one run never sees another's files.
+    A cluster must name that folder in ``spark.checkpoint.dir``; a local session without one
+    gets a temporary folder. ``unique`` appends a fresh id so that one run never sees another's
+    files.
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="cardflow-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_root(spark)
     path = os.path.join(root.rstrip("/"), "cardflow", *parts)
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
