@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardflow.llm.common import LOWER_ASCII, stored, text_batches
 from cardflow.llm.components import components
 
-PARTS = 16  # ranges of n-gram hashes whose counts the suffix filter compares
+PARTS = 256  # ranges of n-gram hashes whose counts the suffix filter compares
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -37,28 +37,25 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique((found ^ (found >> np.uint64(32))).view(np.int64))
 
 
-def _frequent(texts: DataFrame, n: int, share: float) -> np.ndarray:
-    """N-grams in about ``share`` of all documents or more, rarest first.
+def _frequent(texts: DataFrame, n: int, limit: int) -> np.ndarray:
+    """The ``limit`` n-grams that most documents share, rarest first.
 
-    They are at most 1 / ``share`` times the mean size of a set, whatever the number of
-    documents. A task reports what several of its documents hold; a miss only costs speed.
+    A task reports what several documents of a block hold. That undercounts, but the order only
+    has to be the same everywhere: a rare n-gram taken for a frequent one costs speed, no link.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = [ngram_set(t, n) for t in batch.column(0).to_pylist()]
             found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(2, len(sets) * share / 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often]), pa.array(counts[often])], ["ngram", "n"])
+                [pa.array(found[counts > 1]), pa.array(counts[counts > 1])], ["ngram", "n"])
 
-    total = texts.count()
     rows = (
         texts.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram")
-        .agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, total * share))
-        .orderBy("n", "ngram").collect()
+        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ngram").limit(limit).toArrow()
     )
-    return np.array([r[0] for r in rows], np.int64)
+    return rows.column("ngram").to_numpy()[::-1]
 
 
 def _sets(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -107,17 +104,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _apart(a: str, b: str) -> Column:
+    """Suffix filter: how far two sets differ at least, from their counts by range of hashes."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y).cast("int")), F.lit(0),
+                       lambda total, x: total + x)
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int):
     """The pairs ``(a, b)`` that reach the threshold, from their whole sets."""
     about = lambda x: classes.select(
         F.col("doc").alias(x), F.col("size").alias(f"{x}_size"), F.col("parts").alias(f"{x}_parts"))
-    apart = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.abs(x - y)), F.lit(0),
-                        lambda total, x: total + x)
     sizes = F.col("a_size") + F.col("b_size")
     left = stored(
         pairs.join(about("a"), "a").join(about("b"), "b")
-        .where(apart <= sizes - 2 * _needed("a_size", "b_size", percent)).select("a", "b"), "pairs")
-    asked = left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        .where(_apart("a_parts", "b_parts") <= sizes - 2 * _needed("a_size", "b_size", percent)).select("a", "b"), "pairs")
+    # Stored, so that its size is known before texts move: a small one is broadcast.
+    asked = stored(
+        left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().coalesce(8), "asked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -125,7 +128,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, pe
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc", "found"])
 
-    sets = stored(texts.join(asked.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(
+    sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(
         run, "doc long, found array<long>"), "pair_sets")
     of = lambda x: sets.select(F.col("doc").alias(x), F.col("found").alias(f"{x}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
@@ -134,16 +137,17 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, pe
 
 
 def near_copies(
-    docs: DataFrame, n: int = 5, percent: int = 80, frequent_share: float = 0.001
+    docs: DataFrame, n: int = 5, percent: int = 80, max_frequent: int = 1_000_000
 ) -> DataFrame:
     """``doc_id, n_ngrams, component_id`` of every row.
 
     Two documents link when their n-gram sets share at least ``percent`` of their union; a
     component is named by its smallest id. Texts without words link with nothing. A row with a
-    null id has a null component. Rows that repeat an id are answered each.
+    null id has a null component. Rows that repeat an id are answered each. ``max_frequent``
+    bounds the table of frequent n-grams that every task gets.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(_sets(texts, n, percent, _frequent(texts, n, frequent_share)), "ngram_sets")
+    rows = stored(_sets(texts, n, percent, _frequent(texts, n, max_frequent)), "ngram_sets")
     classes = stored(
         rows.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
             F.min("doc_id").alias("doc"), F.count("*").alias("copies"),
@@ -164,21 +168,30 @@ def near_copies(
     # What is not in its list's main component is compared with the rest of the list.
     found = components(links)
     of = lambda x: found.select(F.col("node").alias(f"{x}_node"), F.col("component").alias(f"{x}_in"))
+    # Coarser counts go with each entry, so that the join below only returns likely pairs.
+    coarse = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 4), F.lit(4)), lambda i: F.least(
+        sum((F.get("parts", i + k) for k in range(1, 4)), F.get("parts", i)), F.lit(127)
+    ).cast("tinyint"))
     placed = (
         members.join(of("entry"), F.col("entry.doc") == F.col("entry_node"), "left")
         .join(of("lead"), F.col("lead.doc") == F.col("lead_node"), "left")
-        .select("ngram", "entry", F.coalesce("entry_in", "entry.doc").alias("group"),
+        .join(classes.select(F.col("doc").alias("of"), coarse.alias("coarse")),
+              F.col("entry.doc") == F.col("of"))
+        .select("ngram", F.struct("entry.*", "coarse").alias("entry"),
+                F.coalesce("entry_in", "entry.doc").alias("group"),
                 F.coalesce("lead_in", "lead.doc").alias("main")))
     placed = stored(placed, "placed_ngrams")
     apart = placed.where("group != main").select(
         "ngram", F.col("entry").alias("x"), F.col("group").alias("x_group"))
     rest = placed.select("ngram", F.col("entry").alias("y"), F.col("group").alias("y_group"),
                          (F.col("group") == F.col("main")).alias("y_main"))
-    second = (
+    second = stored(
         apart.join(rest, "ngram")
         .where((F.col("x_group") != F.col("y_group")) & (F.col("y_main") | F.expr("x.doc < y.doc"))
-               & _may_link("x", "y", percent))
-        .select(*pair("x.doc", "y.doc")).distinct().join(first, ["a", "b"], "left_anti"))
+               & _may_link("x", "y", percent)
+               & (_apart("x.coarse", "y.coarse") <= F.col("x.size") + F.col("y.size")
+                  - 2 * _needed("x.size", "y.size", percent)))
+        .select(*pair("x.doc", "y.doc")).distinct().join(first, ["a", "b"], "left_anti"), "second_pairs")
     found = stored(components(
         links.unionAll(_verified(second, classes, texts, n, percent))), "components")
     # Copies find their class by digest; only classes with copies are joined.

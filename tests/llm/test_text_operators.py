@@ -45,7 +45,7 @@ def near_copy_rows():
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (2, 50)])
 def test_near_copies_equal_all_pairs(documents, n, percent):
     rows = UNIQUE + near_copy_rows()
-    found = near_copies.near_copies(documents(rows), n, percent, frequent_share=0.05).collect()
+    found = near_copies.near_copies(documents(rows), n, percent, max_frequent=40).collect()
     assert {r[0]: (r[1], r[2]) for r in found} == brute.components(rows, n, percent)
     assert len(found) == len(rows)
 
