@@ -41,6 +41,22 @@ def _forms(word: bytes) -> tuple[bytes, ...]:
     return word, word[:4] + b"-", word[:6] + b"-"
 
 
+class _Forms(dict):
+    """The forms of a word that lie in a vocabulary, worked out when the word is first met."""
+
+    def __init__(self, vocabulary: frozenset | None):
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: bytes) -> tuple[bytes, ...]:
+        if len(self) > 1_000_000:
+            self.clear()
+        forms = _forms(word)
+        if self.vocabulary is not None:
+            forms = tuple(f for f in forms if f in self.vocabulary)
+        self[word] = forms
+        return forms
+
+
 class _Scores(dict):
     """The best score of any form of a word, worked out when the word is first met."""
 
@@ -65,13 +81,13 @@ def _count_words(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+        known = _Forms(vocabulary)
         for batch in text_batches(batches):
             ids, texts = (c.to_pylist() for c in batch.columns)
             for doc_id, text in zip(ids, texts, strict=True):
                 words, of = set(_words(text)), counts[classes[doc_id] if classes else 0]
-                words = {f for w in words for f in _forms(w)}
                 of[b""] += len(words)
-                of.update(words if vocabulary is None else words & vocabulary)
+                of.update({f for found in map(known.__getitem__, words) for f in found})
         rows = [(k, w, n) for k, c in counts.items() for w, n in c.items()]
         for at in range(0, len(rows), 100_000):
             label, word, n = zip(*rows[at : at + 100_000], strict=True)
