@@ -7,26 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NULL_KEY_BUCKETS = 256
 
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left equi-join where rows with a null key skip the shuffle.
 
-def left_join_spread_nulls(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], buckets: int = NULL_KEY_BUCKETS
-) -> DataFrame:
-    """Left equi-join where null keys never match, without piling them onto one reducer.
-
-    A shuffle join hashes every left row with a null key to the same partition. Rows whose
-    keys hold a null cannot match anyway, so they get a salt from a hash of their own
-    content (deterministic under task retries) and spread over ``buckets`` partitions.
+    Such rows match nothing, and a shuffle join would send them all to one task. They are taken
+    out before the join and added again with nulls in the columns of ``right``.
     """
     keys = list(keys)
-    any_null = F.lit(False)
+    complete = F.lit(True)
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    salt = F.when(any_null, F.pmod(F.xxhash64(*left.columns), F.lit(buckets)) + 1).otherwise(0)
-    lhs = left.withColumn("_null_salt", salt.cast("int"))
-    rhs = right.withColumn("_null_salt", F.lit(0))
-    return lhs.join(rhs, [*keys, "_null_salt"], "left").drop("_null_salt")
+        complete = complete & F.col(k).isNotNull()
+    joined = left.where(complete).join(right, keys, "left")
+    return joined.unionByName(left.where(~complete), allowMissingColumns=True)
 
 
 def join_within_days(
@@ -36,28 +29,22 @@ def join_within_days(
     anchor_day: str,
     event_day: str,
     days: int,
-    buckets: int = NULL_KEY_BUCKETS,
 ) -> DataFrame:
     """Left join of events whose day lies from the anchor's day through ``days`` days later.
 
     Equal ``key`` plus a date range: planned as an equi-join with a residual condition,
     never a nested loop. Event filters belong on ``events`` before the call (an outer join
-    must not drop anchors without events). Anchors with a null key cannot match; they are
-    salted so that they do not land on one reducer. Pre-aggregate events to one row per
-    key and day first when a key can be hot.
+    must not drop anchors without events). Anchors with a null key match nothing and skip the
+    shuffle. Pre-aggregate events to one row per key and day first when a key can be hot.
     """
-    salt = F.when(
-        F.col(key).isNull(), F.pmod(F.xxhash64(*anchors.columns), F.lit(buckets)) + 1
-    ).otherwise(0)
-    lhs = anchors.withColumn("_salt", salt.cast("int"))
-    rhs = events.withColumnRenamed(key, "_ev_key").withColumn("_ev_salt", F.lit(0))
+    events = events.withColumnRenamed(key, "_ev_key")
     cond = (
         (F.col(key) == F.col("_ev_key"))
-        & (F.col("_salt") == F.col("_ev_salt"))
         & (F.col(event_day) >= F.col(anchor_day))
         & (F.col(event_day) <= F.date_add(F.col(anchor_day), days))
     )
-    return lhs.join(rhs, cond, "left").drop("_salt", "_ev_salt", "_ev_key")
+    joined = anchors.where(F.col(key).isNotNull()).join(events, cond, "left").drop("_ev_key")
+    return joined.unionByName(anchors.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def align_counts(

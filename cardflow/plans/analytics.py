@@ -654,17 +654,16 @@ def duplicate_charge_detection(purchases: DataFrame, window_seconds: int = 300)
 def purchases_before_issuance(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
     """Current operations dated before their account's first issue date.
 
-    Accounts are first screened on their earliest operation date, so only the operations of
-    accounts that can have such rows are joined with the issue dates.
+    The days on which an account had operations are compared with its issue date first, and
+    operations are joined by account and day, so a very busy account is spread over its days.
     """
     cur = current_purchases(purchases, ["account_id", "status", "purchased_at"]).where(
         F.col("account_id").isNotNull() & F.col("purchased_at").isNotNull()
     )
     issued = account_issue_dates(accounts).select("account_id", "issued_on")
-    earliest = cur.groupBy("account_id").agg(F.min(F.to_date("purchased_at")).alias("_first"))
-    suspects = earliest.join(issued, "account_id").where(F.col("_first") < F.col("issued_on"))
-    rows = cur.join(suspects.select("account_id", "issued_on"), "account_id")
-    early = rows.where(F.to_date("purchased_at") < F.col("issued_on"))
+    dated = cur.withColumn("day", F.to_date("purchased_at"))
+    days = dated.select("account_id", "day").distinct().join(issued, "account_id")
+    early = dated.join(days.where("day < issued_on"), ["account_id", "day"])
     return early.select(
         "purchase_id", "account_id", "status", "purchased_at", "issued_on",
         F.datediff("issued_on", F.to_date("purchased_at")).cast("int").alias("days_before"),
@@ -676,7 +675,7 @@ def orphan_purchases(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
     cur = current_purchases(
         purchases, ["account_id", "site", "status", "amount_usd", "purchased_at"]
     ).where(F.col("account_id").isNotNull())
-    known = accounts.select("account_id").distinct()
+    known = accounts.select("account_id")  # repeats do no harm, and a hot id can be split
     return cur.join(known, "account_id", "left_anti").select(
         "purchase_id", "account_id", "site", "status", "amount_usd", "purchased_at"
     )

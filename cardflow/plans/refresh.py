@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -59,10 +60,11 @@ def plan_marts(
     shared: list[DataFrame] = []
     approved = None
     if share_purchases:
-        approved = approved_purchases(
-            tables.purchases, ["account_id", "site", "card_type", "amount_usd", "purchased_at"]
-        ).persist()
-        shared.append(approved)
+        with suppress(AnalysisException):  # marts that need purchases then fail on their own
+            approved = approved_purchases(
+                tables.purchases, ["account_id", "site", "card_type", "amount_usd", "purchased_at"]
+            ).persist()
+            shared.append(approved)
     frames = {
         "proposal_activity": lambda: M.proposal_activity(tables, period, floor),
         "monthly_issuances": lambda: M.monthly_issuances(tables, period),
@@ -112,6 +114,13 @@ def completed_marts(spark: SparkSession, out: str, as_of: date) -> dict[str, int
     return done
 
 
+def _readable(spark: SparkSession, out: str, name: str, fmt: str) -> bool:
+    try:
+        return bool(spark.read.format(fmt).load(os.path.join(out, name)).take(1))
+    except AnalysisException:
+        return False
+
+
 def _write_mart(
     spark: SparkSession, plan: MartPlan, mart: str, out: str, as_of: date, fmt: str
 ) -> tuple[bool, int, str | None]:
@@ -124,7 +133,7 @@ def _write_mart(
     except Exception as exc:  # one failed mart must not stop the others
         empty = spark.createDataFrame([], MART_SCHEMAS[mart])
         empty.write.mode("overwrite").format(fmt).save(path)
-        return False, 0, f"{type(exc).__name__}: {exc}"[:2000]
+        return False, 0, f"{type(exc).__name__}: {exc}"
 
 
 def materialize_marts(
@@ -219,7 +228,7 @@ def dashboard_refresh_resume(
                     status.append((mart, "written", rows, ok))
     finally:
         plan.release()
-    if all(s[3] for s in status):
+    if all(s[3] for s in status) and (todo or not _readable(spark, out, "snapshot_metadata", fmt)):
         meta = snapshot_metadata(spark, period, as_of)
         meta.coalesce(1).write.mode("overwrite").format(fmt).save(
             os.path.join(out, "snapshot_metadata")

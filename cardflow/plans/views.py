@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.numbers import (
@@ -24,8 +24,6 @@ from cardflow.model import Slice
 from cardflow.operators.joins import in_values
 from cardflow.operators.ordering import sort_small
 
-_NULL_SERIES = "\u0000null"  # stands for a null series name inside a pivot
-
 
 def slice_condition(s: Slice, product: bool = False, card_type: bool = False) -> Column:
     """Row predicate of a slice for one mart (see the module docstring)."""
@@ -49,26 +47,16 @@ def slice_mart(mart: DataFrame, s: Slice) -> DataFrame:
 
 
 def _pivot_long(
-    cells: DataFrame, series_col: str, value_col: str, series: Sequence[str] | None, fill
+    cells: DataFrame, series_col: str, value_col: str, series: Sequence[str], fill
 ) -> DataFrame:
     """Complete observed months x ``series`` from (month, series, value) cells, in long form."""
-    if series is None:
-        keyed = cells.withColumn(series_col, F.coalesce(F.col(series_col), F.lit(_NULL_SERIES)))
-        wide = keyed.groupBy("month").pivot(series_col).agg(F.first(value_col))
-    else:
-        wide = cells.groupBy("month").pivot(series_col, list(series)).agg(F.first(value_col))
-    names = [c for c in wide.columns if c != "month"]
-    if not names:
+    if not series:
         return cells.select("month", series_col, value_col).where(F.lit(False))
+    wide = cells.groupBy("month").pivot(series_col, list(series)).agg(F.first(value_col))
+    names = [c for c in wide.columns if c != "month"]
     if fill is not None:
         wide = wide.fillna(fill, subset=names)
-    long = wide.unpivot(["month"], [wide[n] for n in names], series_col, value_col)
-    if series is None:
-        long = long.withColumn(
-            series_col,
-            F.when(F.col(series_col) != F.lit(_NULL_SERIES), F.col(series_col)),
-        )
-    return long
+    return wide.unpivot(["month"], [wide[n] for n in names], series_col, value_col)
 
 
 def proposal_series(m1: DataFrame, s: Slice) -> DataFrame:
@@ -111,7 +99,13 @@ def early_spend_series(m4: DataFrame, s: Slice) -> DataFrame:
     cells = rows.groupBy("month", "product_name").agg(
         mean_half_up(F.sum(spend), F.count("*")).alias("avg_spend_usd")
     )
-    out = _pivot_long(cells, "product_name", "avg_spend_usd", None, None)
+    # Names stay values, whatever they are called. The cells are one mart's: a few per name.
+    months = F.array_sort(F.collect_set("month").over(Window.partitionBy(F.lit(1))))
+    out = cells.withColumn("months", months).groupBy("product_name").agg(
+        F.first("months").alias("months"),
+        F.map_from_entries(F.collect_list(F.struct("month", "avg_spend_usd"))).alias("spend"),
+    ).select("product_name", "spend", F.explode("months").alias("month")).select(
+        "month", "product_name", F.try_element_at("spend", F.col("month")).alias("avg_spend_usd"))
     return out.select(
         "month", "product_name", F.col("avg_spend_usd").cast("double")
     ).transform(sort_small, "month", F.col("product_name").asc_nulls_first())
@@ -164,11 +158,13 @@ def kpi_summary(marts: dict[str, DataFrame], s: Slice) -> DataFrame:
         F.coalesce(F.sum("issuances"), F.lit(0)).cast("bigint").alias("issuances"),
         F.coalesce(F.sum("volume_usd"), F.lit(0)).alias("_volume"),
         F.coalesce(F.avg(positive), F.lit(0)).alias("_adoption"),
+        F.coalesce(F.sum(positive).cast("double") / F.nullif(F.count(positive), F.lit(0)), F.lit(0.0))
+        .alias("mean_adoption_pct"),
     )
     return totals.select(
         *KPI_COLUMNS[:4],
         F.col("_volume").cast("double").alias("volume_usd"),
-        F.col("_adoption").cast("double").alias("mean_adoption_pct"),
+        "mean_adoption_pct",
         compact_number("proposals").alias("proposals_label"),
         compact_number("first_proposals").alias("first_label"),
         compact_number("repeat_proposals").alias("repeat_label"),

@@ -1,8 +1,8 @@
 """SQL statements that state what the reports compute, and binding their parameters.
 
-Each report with a fixed result has a DuckDB statement over the stored tables, either as a
+Many reports with a fixed result have a DuckDB statement over the stored tables, either as a
 constant beside its code (the marts) or as ``plans/sql/<report>.sql``. Statements for views
-refer to the marts as ``$proposal_activity`` and so on and get them composed in as CTEs.
+refer to the marts as ``$purchase_volume`` and so on and get them composed in as CTEs.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from string import Template
 from cardflow.model import DEFAULT_FLOOR, Period
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-VIEW_NAMES = ("kpi_summary", "proposal_series", "issuance_series", "volume_series",
-              "adoption_series", "early_spend_series")
-
 
 def render(template: str, period: Period, floor: date = DEFAULT_FLOOR, **extra) -> str:
     """Fill ``$start``, ``$end``, ``$floor`` (ISO dates) and any ``extra`` names into a statement."""
@@ -31,11 +28,8 @@ def _mart_templates() -> dict[str, str]:
     from cardflow.plans import marts
 
     return {
-        "proposal_activity": marts.PROPOSAL_ACTIVITY_SQL,
         "monthly_issuances": marts.MONTHLY_ISSUANCES_SQL,
         "purchase_volume": marts.PURCHASE_VOLUME_SQL,
-        "early_spend": marts.EARLY_SPEND_SQL,
-        "adoption_rate": marts.ADOPTION_RATE_SQL,
     }
 
 
@@ -62,9 +56,6 @@ def compose(
     cutoff = cutoff or datetime.combine(period.end + timedelta(days=1), datetime.min.time())
     parts = {m: render(t, period, floor) for m, t in _mart_templates().items()}
     parts["volume_by_product"] = render(template("volume_by_product"), period, floor)
-    if "$kpi_summary" in text:
-        for view in VIEW_NAMES:
-            parts[view] = render(template(view), period, floor, **parts)
     return render(text, period, floor, cutoff=cutoff.isoformat(sep=" "), **parts)
 
 

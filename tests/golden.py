@@ -17,10 +17,10 @@ def ts(text):
     return datetime.fromisoformat(text)
 
 
-PRODUCTS = [  # made-up display names for ids 1 to 9
-    (1, "Full Brasil"), (2, "Full México"), (3, "Colateral Brasil"), (4, "PJ Brasil"),
-    (5, "Micro Brasil"), (6, "Express México"), (7, "Micro México"), (8, "Full Argentina"),
-    (9, "PJ México"),
+PRODUCTS = [  # display names as in the products table
+    (1, "Clássico Brasil"), (2, "Clásica México"), (3, "Garantia Brasil"), (4, "Empresas Brasil"),
+    (5, "Básico Brasil"), (6, "Ágil México"), (7, "Básica México"), (8, "Clásica Argentina"),
+    (9, "Empresas México"),
 ]
 
 PROPOSALS = [

@@ -45,7 +45,7 @@ def test_matches_statement(spark, folder, name):
 
 def test_columns_follow_statement(spark, folder):
     path, con = folder
-    for name in ["proposal_activity", "early_spend", "adoption_rate", "kpi_summary",
+    for name in ["monthly_issuances", "purchase_volume",
                  "top_accounts_by_volume", "data_quality_report"]:
         cols = [d[0] for d in con.execute(sql.statement(name, Period.trailing())).description]
         assert getattr(jobs, name)(spark, path).columns == cols

@@ -26,7 +26,7 @@ def test_export_round_trips_nulls_and_accents(spark, scratch):
     null_site = [r for r in records if r["site"] is None]
     assert null_site and all("site" in r for r in records)
     text = "\n".join(lines)
-    assert "Micro México" in text and "\\u00e9" not in text
+    assert "Básica México" in text and "\\u00e9" not in text
     back = spark.read.schema("month string, site string, product_id bigint, product_name string, "
                              "proposals bigint, first_proposals bigint, repeat_proposals bigint"
                              ).json(folder)
