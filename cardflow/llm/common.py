@@ -65,7 +65,7 @@ def labelled_sample(labels: DataFrame, label: str, limit: int) -> DataFrame:
 
 
 def text_batches(
-    batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20
+    batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes``, or one very long row."""
     for batch in batches:
