@@ -39,7 +39,9 @@ class Encoder:
         self.newline = self._ids("\n")
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # The "fast" call leaves out character offsets, which nothing here needs.
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4")
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces in one call, one to a line, and cut the ids at the line ends."""
