@@ -37,6 +37,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one job writes to the shared work folder and deletes once they have served.
+
+    Only tables that this object wrote can be dropped, each after every table derived from it
+    is stored; what the job's result still reads stays.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root = spark, work_dir(spark, "llm", job, unique=True)
+        self.names: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``stored``, under a name that is new to this job."""
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        self.names.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self.names.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only. Text that is all ASCII takes the fast path of ``lower``."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(

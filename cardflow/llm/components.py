@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.common import stored
+from cardflow.llm.common import Scratch
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def components(links: DataFrame) -> DataFrame:
     the longest chain. Minima are taken before rows are shuffled, and joins on a node with very
     many links can be split, so no task gathers a component.
     """
-    edges = stored(
+    scratch, done = Scratch(links.sparkSession, "components"), 0
+    edges = scratch.store(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct(), "links")
+        .distinct(), "round_0")
     mark = lambda e: tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
     before = mark(edges)
     while before[0]:
@@ -29,7 +30,11 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b != m").select(
             F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(smaller.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+        edges = scratch.store(
+            smaller.unionAll(least.select("a", F.col("m").alias("b"))).distinct(),
+            f"round_{done + 1}")
+        scratch.drop(f"round_{done}")
+        done += 1
         after = mark(edges)
         if after == before:
             break

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.common import LOWER_ASCII, stored, text_batches
+from cardflow.llm.common import LOWER_ASCII, Scratch, stored, text_batches
 from cardflow.llm.components import components
 
 PARTS = 256  # ranges of n-gram hashes whose counts the suffix filter compares
@@ -111,15 +111,16 @@ def _apart(a: str, b: str) -> Column:
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int):
-    """The pairs ``(a, b)`` that reach the threshold, from their whole sets."""
+    """The pairs ``(a, b)`` that reach the threshold, from their whole sets, as a stored table."""
+    scratch = Scratch(texts.sparkSession, "verified_pairs")
     about = lambda x: classes.select(
         F.col("doc").alias(x), F.col("size").alias(f"{x}_size"), F.col("parts").alias(f"{x}_parts"))
     sizes = F.col("a_size") + F.col("b_size")
-    left = stored(
+    left = scratch.store(
         pairs.join(about("a"), "a").join(about("b"), "b")
         .where(_apart("a_parts", "b_parts") <= sizes - 2 * _needed("a_size", "b_size", percent)).select("a", "b"), "pairs")
     # Stored, so that its size is known before texts move: a small one is broadcast.
-    asked = stored(
+    asked = scratch.store(
         left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().coalesce(8), "asked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,12 +129,15 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, pe
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc", "found"])
 
-    sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(
+    sets = scratch.store(texts.join(asked, "doc_id", "left_semi").mapInArrow(
         run, "doc long, found array<long>"), "pair_sets")
     of = lambda x: sets.select(F.col("doc").alias(x), F.col("found").alias(f"{x}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
-    return left.join(of("a"), "a").join(of("b"), "b").where(
-        (100 + percent) * both >= percent * (F.size("a_set") + F.size("b_set"))).select("a", "b")
+    links = stored(left.join(of("a"), "a").join(of("b"), "b").where(
+        (100 + percent) * both >= percent * (F.size("a_set") + F.size("b_set"))).select("a", "b"),
+        "verified_links")
+    scratch.drop("pairs", "asked", "pair_sets")
+    return links
 
 
 def near_copies(
@@ -147,24 +151,27 @@ def near_copies(
     bounds the table of frequent n-grams that every task gets.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(_sets(texts, n, percent, _frequent(texts, n, max_frequent)), "ngram_sets")
-    classes = stored(
+    scratch = Scratch(docs.sparkSession, "near_copies")
+    rows = scratch.store(_sets(texts, n, percent, _frequent(texts, n, max_frequent)), "ngram_sets")
+    classes = scratch.store(
         rows.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
             F.min("doc_id").alias("doc"), F.count("*").alias("copies"),
             F.first("n_ngrams").alias("size"), F.first("parts").alias("parts"),
             F.first("prefix").alias("prefix")), "ngram_classes")
+    digests = stored(rows.select("doc_id", "n_ngrams", "digest"), "set_digests")
+    scratch.drop("ngram_sets")
     entries = classes.select("doc", "size", F.posexplode("prefix").alias("place", "ngram")).select(
         "ngram", F.struct("place", "size", "doc").alias("entry"))
     # The member that lists an n-gram earliest has the fewest rarer ones: the most typical.
     lists = entries.groupBy("ngram").agg(
         F.min("entry").alias("lead"), F.max("entry").alias("last")
     ).where("lead.doc != last.doc").drop("last")
-    members = stored(entries.join(lists, "ngram").where("entry.doc != lead.doc"), "shared_ngrams")
+    members = scratch.store(entries.join(lists, "ngram").where("entry.doc != lead.doc"), "shared_ngrams")
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    first = stored(
+    first = scratch.store(
         members.where(_may_link("entry", "lead", percent))
         .select(*pair("entry.doc", "lead.doc")).distinct(), "first_pairs")
-    links = stored(_verified(first, classes, texts, n, percent), "first_links")
+    links = _verified(first, classes, texts, n, percent)
     # What is not in its list's main component is compared with the rest of the list.
     found = components(links)
     of = lambda x: found.select(F.col("node").alias(f"{x}_node"), F.col("component").alias(f"{x}_in"))
@@ -180,25 +187,28 @@ def near_copies(
         .select("ngram", F.struct("entry.*", "coarse").alias("entry"),
                 F.coalesce("entry_in", "entry.doc").alias("group"),
                 F.coalesce("lead_in", "lead.doc").alias("main")))
-    placed = stored(placed, "placed_ngrams")
+    placed = scratch.store(placed, "placed_ngrams")
+    scratch.drop("shared_ngrams")
     apart = placed.where("group != main").select(
         "ngram", F.col("entry").alias("x"), F.col("group").alias("x_group"))
     rest = placed.select("ngram", F.col("entry").alias("y"), F.col("group").alias("y_group"),
                          (F.col("group") == F.col("main")).alias("y_main"))
-    second = stored(
+    second = scratch.store(
         apart.join(rest, "ngram")
         .where((F.col("x_group") != F.col("y_group")) & (F.col("y_main") | F.expr("x.doc < y.doc"))
                & _may_link("x", "y", percent)
                & (_apart("x.coarse", "y.coarse") <= F.col("x.size") + F.col("y.size")
                   - 2 * _needed("x.size", "y.size", percent)))
         .select(*pair("x.doc", "y.doc")).distinct().join(first, ["a", "b"], "left_anti"), "second_pairs")
+    scratch.drop("placed_ngrams", "first_pairs")
     found = stored(components(
         links.unionAll(_verified(second, classes, texts, n, percent))), "components")
     # Copies find their class by digest; only classes with copies are joined.
     repeated = stored(classes.where("copies > 1").select("digest", F.col("doc").alias("first_id")),
                       "repeated_sets")
+    scratch.drop("ngram_classes", "second_pairs")
     return (
-        rows.select("doc_id", "n_ngrams", "digest").join(repeated, "digest", "left")
+        digests.join(repeated, "digest", "left")
         .withColumn("node", F.expr("if(doc_id IS NULL, null, coalesce(first_id, doc_id))"))
         .join(found, "node", "left")
         .select("doc_id", "n_ngrams", F.coalesce("component", "node").alias("component_id"))
