@@ -309,12 +309,25 @@ def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.orphan_purchases(tables.purchases, tables.accounts)
 
 
-def purchases_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_purchases(CardTables.load(spark, tables_dir).purchases)
+def _written(df: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Write ``df`` to ``out``, which must not exist yet, or to a new folder; read it back."""
+    path = out or work_dir(df.sparkSession, name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def accounts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup_accounts(CardTables.load(spark, tables_dir).accounts)
+def purchases_current_state(
+    spark: SparkSession, tables_dir: str, out: str | None = None
+) -> DataFrame:
+    """Write the latest version of every operation as a table and return that table."""
+    purchases = CardTables.load(spark, tables_dir).purchases
+    return _written(current_purchases(purchases), out, "purchases_current_state")
+
+
+def accounts_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write one row per card account as a table and return that table."""
+    accounts = CardTables.load(spark, tables_dir).accounts
+    return _written(dedup_accounts(accounts), out, "accounts_dedup")
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

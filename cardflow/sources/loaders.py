@@ -3,14 +3,13 @@
 Files are read under the declared schema and refused when their columns or types differ.
 Each row gets the first reason that applies, or none; rows without a reason go unchanged to
 the clean table and the others to the quarantine table, so every input row lands in
-exactly one of the two. Both writes come from one cached classification of the input.
+exactly one of the two.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +43,13 @@ def load_with_quarantine(
     quarantine_cols: list[str],
 ) -> DataFrame:
     """Split ``raw`` by ``rules`` into a clean table and a quarantine table; return the latter."""
-    tagged = raw.withColumn("_reason", _first_reason(rules)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
-            clean_path
-        )
-        tagged.where(F.col("_reason").isNotNull()).select(
-            *quarantine_cols, F.col("_reason").alias("reason")
-        ).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        tagged.unpersist()
+    tagged = raw.withColumn("_reason", _first_reason(rules))  # cheap, so worked out twice
+    tagged.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
+        clean_path
+    )
+    tagged.where(F.col("_reason").isNotNull()).select(
+        *quarantine_cols, F.col("_reason").alias("reason")
+    ).write.mode("overwrite").parquet(quarantine_path)
     return raw.sparkSession.read.parquet(quarantine_path)
 
 

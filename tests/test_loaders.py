@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cardflow import jobs
 from cardflow.sources import loaders
 from cardflow.sources.tables import SchemaMismatch
 from tests.conftest import data_dir
@@ -35,3 +36,16 @@ def test_other_types_are_refused(spark, scratch):
     ).write.parquet(bad)
     with pytest.raises(SchemaMismatch):
         loaders.load_proposals(spark, bad, os.path.join(scratch, "out"))
+
+
+def test_state_tables_are_written(spark, scratch):
+    for job, table, key in (
+        (jobs.purchases_current_state, "card_purchases", "purchase_id"),
+        (jobs.accounts_dedup, "card_accounts", "account_id"),
+    ):
+        out = os.path.join(scratch, table)
+        job(spark, data_dir("odd"), out=out)
+        raw = spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet"))
+        stored = spark.read.parquet(out)
+        assert stored.count() == raw.select(key).distinct().count() < raw.count()
+        assert stored.columns == raw.columns
