@@ -193,7 +193,7 @@ def write_archives(
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Read archives sequentially, one task to a group of files; one row per record.
+    """Read archives sequentially, about one file to a task; one row per record.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to, url``.
     """
@@ -213,6 +213,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             waiting = []
                 yield pa.RecordBatch.from_pylist(waiting, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    # Paths are so short that adaptive execution would merge them into one task. A number given
+    # outright is kept, whatever the size of the rows.
+    tasks = max(1, archives.count())
+    return archives.select("path").repartitionByRange(tasks, "path").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
         "refers_to long, url string")
