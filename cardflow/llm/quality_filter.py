@@ -1,19 +1,21 @@
-"""Quality filter: hashed n-gram likelihood ratio of trusted text against the raw corpus.
+"""Quality filter: n-gram likelihood ratio of trusted text against the raw corpus.
 
-Text is read as the endings of its words, single and in pairs, hashed into a fixed number of
-buckets. Two multinomials over the buckets, one of trusted documents and one of all documents,
-give each n-gram a log ratio. A document's mean log ratio decides, always in the same way.
-Everything runs as built-in expressions.
+Text is read as whole words, single and in pairs, each known by its 64-bit hash. Two
+multinomials over all of them, one of trusted documents and one of all documents, give each
+n-gram a log ratio. A document's mean log ratio decides, always in the same way. The ratios are a
+table that grows with the corpus and is joined, never gathered. Everything runs as built-in
+expressions.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.common import labelled_sample
+from cardflow.llm.common import labelled_sample, stored
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -45,24 +47,32 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 4, 0).otherwise(F.transform(once, covered)[0]).cast("long")
 
 
-def _grams(words: str) -> Column:
-    """Word endings with the next word's ending, null after the last word."""
-    column = F.col(words)
-    return F.arrays_zip(column.alias("a"), F.slice(column, 2, F.size(column)).alias("b"))
+def _grams(docs: DataFrame, *columns: str) -> DataFrame:
+    """The hash ``gram`` of every word and of every pair of neighbours, next to ``columns``."""
+    words = F.col("words")
+    pairs = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
+    a, b = F.col("pair.a"), F.col("pair.b")  # b is null after the last word
+    return (
+        docs.select(*columns, _words(F.col("text")).alias("words"))
+        .select(*columns, F.explode(pairs).alias("pair"))
+        .select(*columns, F.explode(F.array(
+            F.xxhash64(a), F.when(b.isNotNull(), F.xxhash64(a, b)))).alias("gram"))
+        .where("gram IS NOT NULL")
+    )
+
 
+@dataclass(frozen=True)
+class LogRatios:
+    """``table`` has the columns ``gram, ratio``; every n-gram that is not in it has ``other``."""
 
-def _buckets(buckets: int) -> tuple[Column, Column]:
-    """Buckets of the single ending and of the pair in the column ``gram``."""
-    a, b = F.right(F.col("gram.a"), F.lit(3)), F.right(F.col("gram.b"), F.lit(3))
-    return (F.pmod(F.xxhash64(a), F.lit(buckets)).cast("int"),
-            F.when(b.isNotNull(), F.pmod(F.xxhash64(a, b), F.lit(buckets)).cast("int")))
+    table: DataFrame
+    other: float
 
 
 def log_ratios(
-    docs: DataFrame, labels: DataFrame, buckets: int = 16_384, max_trusted: int = 20_000,
-    smoothing: float = 5.0,
-) -> list[float]:
-    """The log ratio of each bucket, trusted against raw.
+    docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000, smoothing: float = 5.0,
+) -> LogRatios:
+    """The log ratio of each n-gram, trusted against raw.
 
     The raw counts cover every document; trusted are at most ``max_trusted`` documents marked
     good in ``labels.quality``. Without any, every ratio is 0.
@@ -71,29 +81,22 @@ def log_ratios(
     marked = docs.join(
         F.broadcast(sample.select(F.col("doc_id").alias("trusted"))),  # at most max_trusted ids
         F.col("doc_id") == F.col("trusted"), "left",
-    ).select(F.col("trusted").isNotNull().alias("trusted"), _words(F.col("text")).alias("words"))
-    single, pair = _buckets(buckets)
-    grams = marked.select("trusted", F.explode(_grams("words")).alias("gram"))
-    # Endings are few, so the first count shrinks each task's rows before they are hashed twice.
-    counts = (
-        grams.groupBy("trusted", F.right("gram.a", F.lit(3)).alias("a"),
-                      F.right("gram.b", F.lit(3)).alias("b")).agg(F.count("*").alias("n"))
-        .select("trusted", "n", F.struct("a", "b").alias("gram"))
-        .select("trusted", "n", F.explode(F.array(single, pair)).alias("bucket"))
-        .where("bucket IS NOT NULL").groupBy("bucket")
-        .agg(F.sum("n").alias("raw"), F.sum(F.expr("if(trusted, n, 0)")).alias("good")).collect()
-    )
-    raw, good = [smoothing] * buckets, [smoothing] * buckets
-    for r in counts:
-        raw[r["bucket"]] += r["raw"]
-        good[r["bucket"]] += r["good"]
-    if sum(good) <= smoothing * buckets:
-        return [0.0] * buckets
-    scale = math.log(sum(raw) / sum(good))
-    return [math.log(g / r) + scale for g, r in zip(good, raw, strict=True)]
-
-
-def judge(docs: DataFrame, ratios: list[float], threshold: float = -0.15) -> DataFrame:
+    ).select(F.col("trusted").isNotNull().alias("trusted"), "text")
+    counts = stored(_grams(marked, "trusted").groupBy("gram").agg(
+        F.count("*").alias("raw"), F.count_if("trusted").alias("good")), "ngram_counts")
+    raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
+    if not good:
+        return LogRatios(counts.select("gram", F.lit(0.0).alias("ratio")).limit(0), 0.0)
+    # The fewer trusted occurrences are to be expected, the nearer a ratio is to 0.
+    share = good / raw
+    ratio = F.log((F.col("good") + smoothing) / (F.col("raw") * share + smoothing))
+    # Most n-grams occur once, outside trusted text. They share one ratio and need no row.
+    return LogRatios(
+        counts.where("raw > 1 OR good > 0").select("gram", ratio.alias("ratio")),
+        math.log(smoothing / (share + smoothing)))
+
+
+def judge(docs: DataFrame, ratios: LogRatios, threshold: float = -0.15) -> DataFrame:
     """Base numbers, mean log ratio and verdict of every row.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
@@ -104,29 +107,22 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = -0.15) -> Dat
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    base = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-        F.monotonically_increasing_id().alias("row"),
-    ).select("doc_id", "row", "text", _words(F.col("text")).alias("words"), lines.alias("lines"))
-    base = base.select(
-        "doc_id", "row", "words", F.size("words").cast("long").alias("n_words"),
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    base = texts.select("doc_id", "text", _words(F.col("text")).alias("words"), lines.alias("lines"))
+    numbers = base.select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).alias("n_repeat_words"))
-    single, pair = _buckets(len(ratios))
-    table = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
-    numbers = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    # A row's n-grams lie in one task, which sums them up before anything is shuffled.
-    scored = (
-        base.select("row", *numbers, F.explode_outer(_grams("words")).alias("gram"))
-        .groupBy("row").agg(
-            *[F.first(n).alias(n) for n in numbers],
-            F.sum(F.coalesce(table[single], F.lit(0.0))
-                  + F.coalesce(table[pair], F.lit(0.0))).alias("total"))
-    )
+        _repeated_words(F.col("words")).alias("n_repeat_words"),
+        F.xxhash64("text").alias("text_hash"))
+    # Equal texts are scored together: the mean over their n-grams is that of each.
+    grams = _grams(texts.select("text", F.xxhash64("text").alias("scored")), "scored")
+    scores = grams.join(ratios.table.hint("shuffle_hash"), "gram", "left").groupBy("scored").agg(
+        F.avg(F.coalesce("ratio", F.lit(ratios.other))).alias("ratio"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    ratio = F.col("total") / F.greatest(2 * F.col("n_words") - 1, F.lit(1))
-    return scored.select(
-        *numbers, failed.alias("base_failed"), ratio.alias("log_ratio"),
+    ratio = F.coalesce("ratio", F.lit(0.0))
+    return numbers.join(scores, F.col("text_hash") == F.col("scored"), "left").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), ratio.alias("log_ratio"),
         (~failed & (ratio >= threshold)).alias("kept"))

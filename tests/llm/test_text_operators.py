@@ -86,11 +86,13 @@ def test_shared_lines_of_stored_documents(spark):
     assert got == {i: (n, d, sha(t)) for i, (n, d, t) in want.items()}
 
 
-def test_quality_numbers_equal_plain_version(documents):
+def test_quality_numbers_equal_plain_version(spark, documents):
     repeated = [(40, "a b c a b c x y a b"), (41, "q r s t " * 30), (42, "l1 x\nl1 x\n \n \nl1 x"),
                 (43, "a a a a a"), (44, "|x| <b> 5% &&&")]
     rows = ODD + repeated
-    out = quality_filter.judge(documents(rows), [0.0] * 64).collect()
+    ratios = spark.createDataFrame([], "gram long, ratio double")
+    out = quality_filter.judge(
+        documents(rows), quality_filter.LogRatios(ratios, 0.0)).collect()
     got = sorted(((r[0] is None, r[0] or 0, tuple(r[1:6])) for r in out))
     assert got == sorted((i is None, i or 0, brute.base_numbers(t)) for i, t in rows)
     for r in out:
@@ -98,6 +100,17 @@ def test_quality_numbers_equal_plain_version(documents):
         assert (r.base_failed, r.kept) == (failed, not failed)
 
 
+def test_quality_filter_tells_words_with_equal_endings_apart(spark, documents):
+    # Invented words: good and bad documents share every ending, but no word.
+    rng = random.Random(3)
+    text = lambda start: " ".join(f"{start}{rng.randrange(300)}ing" for _ in range(200))
+    rows = [(i, text("abc"[i % 2])) for i in range(200)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    docs = documents([*rows, (200, rows[0][1]), (201, rows[1][1])])
+    out = quality_filter.judge(docs, quality_filter.log_ratios(docs, labels)).collect()
+    assert len(out) == 202 and all(r.kept == (r.doc_id % 2 == 0) for r in out)
+
+
 def test_quality_verdict_follows_labels(spark):
     folder = data_dir("sf0.1")
     found = queries.quality_verdicts(spark, folder).join(table(spark, folder, "labels"), "doc_id")
