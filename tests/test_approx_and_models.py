@@ -140,6 +140,21 @@ def test_forecast_beats_last_value_on_held_out_quarter(spark):
     assert mae <= naive
 
 
+def test_forecast_uses_the_whole_history(spark):
+    from datetime import date, datetime
+
+    # Five years of two issuances a month, twelve each January; another product stopped early.
+    rows = [("MLB", 1, datetime(y, m, 5)) for y in range(2020, 2025) for m in range(1, 13)
+            for _ in range(12 if m == 1 else 2)]
+    rows += [("MLM", 2, datetime(2020, 3, 5)), ("MLB", 1, datetime(2025, 1, 1)), ("MLB", 1, None)]
+    accounts = spark.createDataFrame(rows, "site string, product_id long, created_at timestamp_ntz")
+    found = {(r["site"], r["month"]): r["forecast_issuances"] for r in models.issuance_forecast(
+        accounts, Period(date(2024, 1, 1), date(2024, 12, 31))).collect()}
+    assert sorted(found) == [(s, f"2025-0{m}") for s in ("MLB", "MLM") for m in (1, 2, 3)]
+    assert found["MLB", "2025-01"] > found["MLB", "2025-02"] + 8
+    assert found["MLM", "2025-01"] < 0.5
+
+
 def test_segments_and_steady_state(spark, tables):
     period = Period.trailing()
     seg = models.spend_segments(tables, period)
