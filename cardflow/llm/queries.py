@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm import (
-    decontamination, line_dedup, near_copies, packing, personal_data, quality_filter,
+    decontamination, license_scan, line_dedup, near_copies, packing, personal_data, quality_filter,
     quality_rules, token_files, toxicity, warc,
 )
 from cardflow.llm.common import held_out, stored, table, tokenizer_file
+from cardflow.llm.license_texts import NAMES
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,3 +91,18 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 1024 tokens."""
     return packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_file())
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of well-known licence names in each document, and all licences it seems to be under."""
+    found = license_scan.find_licenses(table(spark, sf_dir, "documents"))
+    named = F.filter("licenses", lambda m: F.coalesce(m["name"].isin(list(NAMES)), F.lit(False)))
+    labels = lambda m: F.array_join(F.array_sort(F.array_distinct(F.transform(
+        m, lambda x: x["label"]))), ",")
+    starts = F.transform("named", lambda m: m["start"])
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.col("named")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda m: m["share"])), F.lit(0.0)).alias(
+            "score"))
