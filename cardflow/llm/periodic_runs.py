@@ -164,7 +164,7 @@ def periodic_runs(docs: DataFrame, least: int = 12) -> DataFrame:
     names = [f.name for f in run]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, 1 << 20):
             texts = [(t or "").encode().split() for t in batch.column(1).to_pylist()]
             found = find_runs(texts, least)
             kept = [b" ".join(collapse(w, r)) for w, r in zip(texts, found, strict=True)]
