@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, Period, Slice
 from cardflow.operators.versions import current_purchases, dedup_accounts
-from cardflow.plans import analytics, approx, incremental, marts, models, refresh, views
+from cardflow.plans import (
+    analytics, approx, histories, incremental, marts, models, refresh, views,
+)
 from cardflow.session import work_dir
 from cardflow.sources import loaders
 from cardflow.sources.tables import CardTables, table_path
@@ -330,6 +332,39 @@ def accounts_dedup(spark: SparkSession, tables_dir: str, out: str | None = None)
     return _written(dedup_accounts(accounts), out, "accounts_dedup")
 
 
+# Histories of accounts and customers
+
+
+def purchases_while_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = CardTables.load(spark, tables_dir)
+    return histories.purchases_while_blocked(tables.purchases, tables.changes)
+
+
+def account_churn(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return histories.account_churn(tables.accounts, tables.changes, period)
+
+
+def channel_attribution(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, floor: date = DEFAULT_FLOOR,
+    days: int = EARLY_SPEND_DAYS,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return histories.channel_attribution(tables, period, floor, days)
+
+
+def cross_site_card_use(spark: SparkSession, tables_dir: str, hours: int = 3) -> DataFrame:
+    return histories.cross_site_card_use(CardTables.load(spark, tables_dir).purchases, hours)
+
+
+def installment_receivables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.installment_receivables(CardTables.load(spark, tables_dir).purchases)
+
+
+def customer_cross_site_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.customer_cross_site_conversion(CardTables.load(spark, tables_dir))
+
+
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.data_quality_report(CardTables.load(spark, tables_dir))
 

@@ -81,11 +81,26 @@ PURCHASES_SCHEMA = T.StructType(
     ]
 )
 
+CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
+ABROAD_SCHEMA = T.StructType([f for f in ACCOUNTS_SCHEMA if f.name != "status"])
+
 TABLE_SCHEMAS = {
     "card_products": PRODUCTS_SCHEMA,
     "card_proposals": PROPOSALS_SCHEMA,
     "card_accounts": ACCOUNTS_SCHEMA,
     "card_purchases": PURCHASES_SCHEMA,
+    "card_account_changes": CHANGES_SCHEMA,
+    "card_accounts_abroad": ABROAD_SCHEMA,
 }
 
 # Output schemas of the five marts, used to write an empty table when a mart fails.

@@ -7,7 +7,7 @@ Catalyst prunes columns and pushes the date filters of each report into the scan
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,27 +60,36 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = F
     return spark.read.schema(schema).parquet(path)
 
 
-@dataclass(frozen=True)
 class CardTables:
-    """The four input tables of the card funnel."""
+    """The input tables of the card funnel.
 
-    proposals: DataFrame
-    accounts: DataFrame
-    purchases: DataFrame
-    products: DataFrame
+    Each is opened when it is first used, so a missing table only fails what needs it.
+    """
+
+    NAMES = ("proposals", "accounts", "purchases", "products", "changes", "abroad")
+    STORED = {n: f"card_{n}" for n in NAMES} | {
+        "changes": "card_account_changes", "abroad": "card_accounts_abroad"}
+
+    def __init__(self, *tables: DataFrame, open_: Callable[[str], DataFrame] | None = None,
+                 **named: DataFrame):
+        self._tables = dict(zip(self.NAMES, tables, strict=False)) | named
+        self._open = open_
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> CardTables:
-        return cls(
-            proposals=read_table(spark, tables_dir, "card_proposals"),
-            accounts=read_table(spark, tables_dir, "card_accounts"),
-            purchases=read_table(spark, tables_dir, "card_purchases"),
-            products=read_table(spark, tables_dir, "card_products"),
-        )
+        return cls(open_=lambda name: read_table(spark, tables_dir, cls.STORED[name]))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if not self._open:
+                raise AttributeError(f"the table {name} was not given")
+            self._tables[name] = self._open(name)
+        return self._tables[name]
 
     def with_(self, **tables: DataFrame) -> CardTables:
-        values = {**self.__dict__, **tables}
-        return CardTables(**values)
+        return CardTables(open_=self._open, **(self._tables | tables))
 
     def register_views(self) -> None:
         """Expose the tables to ``spark.sql`` under their stored names."""
