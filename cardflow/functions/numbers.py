@@ -72,9 +72,11 @@ def round_whole(x: Column | str) -> Column:
 
 
 def number_or_zero(x: Column | str) -> Column:
-    """Coerce to a double; null, NaN and text that is not a number become 0."""
-    as_double = _col(x).try_cast("double")
-    return F.coalesce(F.nanvl(as_double, F.lit(0.0)), F.lit(0.0))
+    """Coerce to a double; null, NaN, infinity and text that is not a number become 0."""
+    text = F.regexp_replace(_col(x).cast("string"), r"^\s+|\s+$", "")
+    plain = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    as_double = F.when(plain, text.try_cast("double"))
+    return F.when(F.abs(as_double) < float("inf"), as_double).otherwise(F.lit(0.0))
 
 
 def _one_place(x: Column) -> Column:

@@ -11,10 +11,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, Period, Slice
+from cardflow.model import (
+    DEFAULT_FLOOR, DEFAULT_SITES, EARLY_SPEND_DAYS, MART_NAMES, Period, Slice,
+)
 from cardflow.operators.versions import current_purchases, dedup_accounts
 from cardflow.plans import (
-    analytics, approx, histories, incremental, marts, models, refresh, views,
+    analytics, approx, histories, incremental, marts, models, offers, publish, refresh, views,
 )
 from cardflow.session import work_dir
 from cardflow.sources import loaders
@@ -173,6 +175,14 @@ def dashboard_views(
     return views.dashboard_views(_snapshot(spark, tables, period), s)
 
 
+def dashboard_filters(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None,
+    sites: tuple[str, ...] = DEFAULT_SITES,
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return views.dashboard_filters(_marts(tables, period, MART_NAMES), sites)
+
+
 def product_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = CardTables.load(spark, tables_dir)
     return views.product_labels(tables.proposals, tables.accounts, tables.products)
@@ -365,6 +375,13 @@ def customer_cross_site_conversion(spark: SparkSession, tables_dir: str) -> Data
     return histories.customer_cross_site_conversion(CardTables.load(spark, tables_dir))
 
 
+def merchant_offers(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """Offers from what was bought before the last three whole months, which can test them."""
+    tables, period = _load(spark, tables_dir, as_of)
+    used = offers.merchants_used(tables.purchases, period.last_months(3).start)
+    return offers.merchant_offers(_written(used, None, "merchants_used"))
+
+
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.data_quality_report(CardTables.load(spark, tables_dir))
 
@@ -472,6 +489,15 @@ def dashboard_refresh_resume(
     return refresh.dashboard_refresh_resume(spark, CardTables.load(spark, tables_dir), out, as_of)
 
 
+def raw_to_dashboard(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, out: str | None = None
+) -> DataFrame:
+    """The nightly run from raw tables to published marts; returns what is published after it."""
+    as_of = as_of or date.today()
+    out = out or work_dir(spark, "nightly", as_of.isoformat())
+    return publish.nightly_run(spark, tables_dir, out, as_of)
+
+
 def snapshot_export(
     spark: SparkSession, tables_dir: str, as_of: date | None = None, out: str | None = None
 ) -> DataFrame:

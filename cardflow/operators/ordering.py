@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def sort_small(df: DataFrame, *keys: str | Column) -> DataFrame:
@@ -14,3 +15,13 @@ def sort_small(df: DataFrame, *keys: str | Column) -> DataFrame:
     Keys sort ascending with nulls first, as ``orderBy`` does.
     """
     return df.repartition(1).sortWithinPartitions(*keys)
+
+
+def distinct_sorted(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Each distinct non-null ``value`` per ``group`` with its ``position`` from 1.
+
+    Text is ordered by code point. For values of report dimensions: months, products, sites.
+    """
+    order = Window.partitionBy(group).orderBy(value)
+    return df.where(F.col(value).isNotNull()).select(group, value).distinct().select(
+        group, F.row_number().over(order).alias("position"), value)

@@ -18,13 +18,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cardflow.functions.dates import date_lit
+from cardflow.functions.dates import date_lit, on_dates
 from cardflow.model import DEFAULT_FLOOR, EARLY_SPEND_DAYS, MART_NAMES, MART_SCHEMAS, Period
 from cardflow.operators.versions import approved_purchases
 from cardflow.plans import marts as M
@@ -55,15 +55,16 @@ def plan_marts(
     days: int = EARLY_SPEND_DAYS,
     share_purchases: bool = True,
 ) -> MartPlan:
-    """Build the marts; with ``share_purchases`` the current approved purchases are deduplicated
-    once and kept (memory, spilling to disk) for purchase_volume and early_spend."""
+    """Build the marts; with ``share_purchases`` the current approved purchases of the period and the
+    ``days`` after it are deduplicated once and kept (memory, spilling to disk) for
+    purchase_volume and early_spend."""
     shared: list[DataFrame] = []
     approved = None
     if share_purchases:
         with suppress(AnalysisException):  # marts that need purchases then fail on their own
             approved = approved_purchases(
                 tables.purchases, ["account_id", "site", "card_type", "amount_usd", "purchased_at"]
-            ).persist()
+            ).where(on_dates("purchased_at", period.start, period.end + timedelta(days=days))).persist()
             shared.append(approved)
     frames = {
         "proposal_activity": lambda: M.proposal_activity(tables, period, floor),

@@ -10,6 +10,7 @@ built with ``pivot`` over the requested series and turned back into long form wi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from cardflow.functions.numbers import (
 )
 from cardflow.model import Slice
 from cardflow.operators.joins import in_values
-from cardflow.operators.ordering import sort_small
+from cardflow.operators.ordering import distinct_sorted, sort_small
 
 
 def slice_condition(s: Slice, product: bool = False, card_type: bool = False) -> Column:
@@ -243,3 +244,15 @@ def product_labels(proposals: DataFrame, accounts: DataFrame, products: DataFram
         ).alias("product_name"),
         F.when(F.col("product_id").isNotNull(), F.col("_pid").isNotNull()).alias("known"),
     ).transform(sort_small, "product_id")
+
+
+def dashboard_filters(marts: dict[str, DataFrame], sites: Sequence[str]) -> DataFrame:
+    """The choices of each dashboard filter: what the marts hold for ``sites``, in order."""
+    filters = {"month": "month", "product_name": "product", "card_type": "card_type"}
+    rows = [
+        df.where(in_values(F.col("site"), sites)).select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("filter"), F.col(c).alias("value"))
+            for c, name in filters.items() if c in df.columns])))
+        for df in marts.values()
+    ]
+    return distinct_sorted(reduce(DataFrame.unionByName, rows), "filter", "value")
