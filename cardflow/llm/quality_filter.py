@@ -1,10 +1,10 @@
 """Quality filter: n-gram likelihood ratio of trusted text against the raw corpus.
 
-Text is read as whole words, single and in pairs, each known by its 64-bit hash. Two
-multinomials over all of them, one of trusted documents and one of all documents, give each
-n-gram a log ratio. A document's mean log ratio decides, always in the same way. The ratios are a
-table that grows with the corpus and is joined, never gathered. Everything runs as built-in
-expressions.
+Text is read as whole words, single and in pairs, hashed into buckets whose number grows with the
+corpus. Two multinomials over the buckets, one of trusted documents and one of all documents, give
+each bucket a log ratio. A document's mean log ratio decides, always in the same way. Every task
+counts per bucket before anything is shuffled, and the ratios go to the texts, not the words to the
+ratios. Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -47,16 +47,20 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 4, 0).otherwise(F.transform(once, covered)[0]).cast("long")
 
 
-def _grams(docs: DataFrame, *columns: str) -> DataFrame:
-    """The hash ``gram`` of every word and of every pair of neighbours, next to ``columns``."""
+def _grams(docs: DataFrame, buckets: int, *columns: str) -> DataFrame:
+    """The bucket ``gram`` of every word and every pair of neighbours, next to ``columns``.
+
+    With 0 buckets it is the whole 64-bit hash.
+    """
     words = F.col("words")
     pairs = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
     a, b = F.col("pair.a"), F.col("pair.b")  # b is null after the last word
+    place = lambda h: F.pmod(h, F.lit(buckets)) if buckets else h
     return (
         docs.select(*columns, _words(F.col("text")).alias("words"))
         .select(*columns, F.explode(pairs).alias("pair"))
         .select(*columns, F.explode(F.array(
-            F.xxhash64(a), F.when(b.isNotNull(), F.xxhash64(a, b)))).alias("gram"))
+            place(F.xxhash64(a)), F.when(b.isNotNull(), place(F.xxhash64(a, b))))).alias("gram"))
         .where("gram IS NOT NULL")
     )
 
@@ -67,33 +71,46 @@ class LogRatios:
 
     table: DataFrame
     other: float
+    buckets: int = 0
+
+
+def bucket_count(documents: int, least: int = 1 << 16, most: int = 1 << 20) -> int:
+    """The power of two next to four buckets per document, within fixed bounds.
+
+    ``most`` bounds the ratio table that every executor gets: 16 bytes a row, about 50 MB in memory.
+    """
+    return min(max(1 << (4 * documents).bit_length(), least), most)
 
 
 def log_ratios(
     docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000, smoothing: float = 5.0,
+    buckets: int | None = None,
 ) -> LogRatios:
-    """The log ratio of each n-gram, trusted against raw.
+    """The log ratio of each n-gram bucket, trusted against raw.
 
     The raw counts cover every document; trusted are at most ``max_trusted`` documents marked
-    good in ``labels.quality``. Without any, every ratio is 0.
+    good in ``labels.quality``. Without any, every ratio is 0. ``buckets`` is by default that of
+    ``bucket_count``; 0 keeps every n-gram apart, in a table that grows with the corpus and takes
+    a shuffle of all n-grams to join.
     """
+    buckets = bucket_count(docs.count()) if buckets is None else buckets
     sample = labelled_sample(labels.where("quality = 1"), "quality", max_trusted)
-    marked = docs.join(
+    marked = docs.select("doc_id", "text").join(
         F.broadcast(sample.select(F.col("doc_id").alias("trusted"))),  # at most max_trusted ids
         F.col("doc_id") == F.col("trusted"), "left",
     ).select(F.col("trusted").isNotNull().alias("trusted"), "text")
-    counts = stored(_grams(marked, "trusted").groupBy("gram").agg(
+    counts = stored(_grams(marked, buckets, "trusted").groupBy("gram").agg(
         F.count("*").alias("raw"), F.count_if("trusted").alias("good")), "ngram_counts")
     raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
     if not good:
-        return LogRatios(counts.select("gram", F.lit(0.0).alias("ratio")).limit(0), 0.0)
+        return LogRatios(counts.select("gram", F.lit(0.0).alias("ratio")).limit(0), 0.0, buckets)
     # The fewer trusted occurrences are to be expected, the nearer a ratio is to 0.
     share = good / raw
     ratio = F.log((F.col("good") + smoothing) / (F.col("raw") * share + smoothing))
     # Most n-grams occur once, outside trusted text. They share one ratio and need no row.
     return LogRatios(
         counts.where("raw > 1 OR good > 0").select("gram", ratio.alias("ratio")),
-        math.log(smoothing / (share + smoothing)))
+        math.log(smoothing / (share + smoothing)), buckets)
 
 
 def judge(docs: DataFrame, ratios: LogRatios, threshold: float = -0.15) -> DataFrame:
@@ -117,8 +134,9 @@ def judge(docs: DataFrame, ratios: LogRatios, threshold: float = -0.15) -> DataF
         _repeated_words(F.col("words")).alias("n_repeat_words"),
         F.xxhash64("text").alias("text_hash"))
     # Equal texts are scored together: the mean over their n-grams is that of each.
-    grams = _grams(texts.select("text", F.xxhash64("text").alias("scored")), "scored")
-    scores = grams.join(ratios.table.hint("shuffle_hash"), "gram", "left").groupBy("scored").agg(
+    grams = _grams(texts.select("text", F.xxhash64("text").alias("scored")), ratios.buckets, "scored")
+    table = F.broadcast(ratios.table) if ratios.buckets else ratios.table  # a row per bucket at most
+    scores = grams.join(table, "gram", "left").groupBy("scored").agg(
         F.avg(F.coalesce("ratio", F.lit(ratios.other))).alias("ratio"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     ratio = F.coalesce("ratio", F.lit(0.0))
