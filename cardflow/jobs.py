@@ -350,6 +350,13 @@ def purchases_while_blocked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histories.purchases_while_blocked(tables.purchases, tables.changes)
 
 
+def blocked_account_spend(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, days: int = EARLY_SPEND_DAYS
+) -> DataFrame:
+    tables, period = _load(spark, tables_dir, as_of)
+    return histories.blocked_account_spend(tables, period, days)
+
+
 def account_churn(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     tables, period = _load(spark, tables_dir, as_of)
     return histories.account_churn(tables.accounts, tables.changes, period)

@@ -35,6 +35,29 @@ def purchases_while_blocked(purchases: DataFrame, changes: DataFrame, pieces: in
         "changed_at")
 
 
+def blocked_account_spend(
+    tables: CardTables, period: Period, days: int = EARLY_SPEND_DAYS
+) -> DataFrame:
+    """Approved volume in the ``days`` before accounts were blocked or cancelled, per month and site.
+
+    Every change counts, also of an account that was blocked already; a purchase before two
+    changes counts for both.
+    """
+    stops = tables.changes.where(
+        in_period("changed_at", period) & F.col("status").isin("blocked", "cancelled")
+    ).dropDuplicates(["change_id"]).select(
+        "change_id", "account_id", month_key("changed_at").alias("month"),
+        F.date_sub(F.to_date("changed_at"), days).alias("since"))
+    spend = daily_spend(
+        approved_purchases(tables.purchases, ["account_id", "amount_usd", "purchased_at"]),
+        period.start - timedelta(days=days), period.end).select("account_id", "day", "day_usd")
+    per_change = join_within_days(stops, spend, "account_id", "since", "day", days).groupBy(
+        "change_id", "account_id", "month").agg(F.sum("day_usd").alias("usd"))
+    sites = dedup_accounts(tables.accounts).select("account_id", "site")
+    return left_join_spread_nulls(per_change, sites, ["account_id"]).groupBy("month", "site").agg(
+        F.count("*").alias("changes"), exact_sum("usd").alias("volume_usd"))
+
+
 def account_churn(accounts: DataFrame, changes: DataFrame, period: Period) -> DataFrame:
     """Accounts open at the start and end of each month per site, and what happened in between.
 

@@ -72,3 +72,9 @@ def work_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -115,6 +115,24 @@ def test_account_churn(spark, stored):
     assert all((r.churn_pct is None) == (r.open_start == 0) for r in rows) and len(rows) == len(want)
 
 
+def test_blocked_account_spend(spark, stored):
+    folder, t = stored
+    sites, buys, want = {a.account_id: a.site for a in deduped(t["accounts"])}, defaultdict(list), {}
+    for p in approved(t["purchases"]):
+        if p.purchased_at and p.account_id is not None:
+            buys[p.account_id].append(p)
+    for c in {c.change_id: c for c in t["changes"]}.values():
+        if c.status == "active" or not c.changed_at or c.changed_at.year != 2026:
+            continue
+        key = (c.changed_at.strftime("%Y-%m"), sites.get(c.account_id))
+        n, usd = want.get(key, (0, Decimal(0)))
+        usd += sum(p.amount_usd or 0 for p in buys[c.account_id]
+                   if 0 <= (c.changed_at.date() - p.purchased_at.date()).days <= 30)
+        want[key] = (n + 1, usd)
+    rows = jobs.blocked_account_spend(spark, folder, AS_OF).collect()
+    assert {tuple(r[:2]): tuple(r[2:]) for r in rows} == want and len(rows) == len(want)
+
+
 def test_channel_attribution(spark, stored):
     folder, t = stored
     offers, buys, want = defaultdict(list), defaultdict(list), {}
