@@ -75,11 +75,11 @@ class LogRatios:
 
 
 def bucket_count(documents: int, least: int = 1 << 16, most: int = 1 << 20) -> int:
-    """The power of two next to four buckets per document, within fixed bounds.
+    """A power of two near 512 times the root of the number of documents, within fixed bounds.
 
-    ``most`` bounds the ratio table that every executor gets: 16 bytes a row, about 50 MB in memory.
+    The words of a corpus grow about as the root of its length. ``most`` bounds the ratio table that every executor gets: 16 bytes a row, about 50 MB in memory.
     """
-    return min(max(1 << (4 * documents).bit_length(), least), most)
+    return min(max(1 << (512 * math.isqrt(documents)).bit_length(), least), most)
 
 
 def log_ratios(

@@ -41,6 +41,6 @@ def test_ratio_equals_counting_all_ngrams(spark, documents, buckets):
 
 
 def test_buckets_grow_with_the_corpus():
-    sizes = [quality_filter.bucket_count(n) for n in (0, 1000, 50_000, 100_000, 10**9)]
+    sizes = [quality_filter.bucket_count(n) for n in (0, 1000, 50_000, 300_000, 10**9)]
     assert sizes == sorted(sizes) and sizes[0] == 1 << 16 and sizes[-1] == 1 << 20
     assert sizes[2] < sizes[3]
