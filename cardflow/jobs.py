@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cardflow.model import (
     DEFAULT_FLOOR, DEFAULT_SITES, EARLY_SPEND_DAYS, MART_NAMES, Period, Slice,
 )
-from cardflow.operators.versions import current_purchases, dedup_accounts
+from cardflow.operators.versions import approved_purchases, current_purchases, dedup_accounts
 from cardflow.plans import (
-    analytics, approx, histories, incremental, marts, models, offers, publish, refresh, views,
+    analytics, approx, histories, incremental, marts, models, offers, profiles, publish, refresh,
+    views,
 )
 from cardflow.session import work_dir
 from cardflow.sources import loaders
@@ -382,6 +383,24 @@ def customer_cross_site_conversion(spark: SparkSession, tables_dir: str) -> Data
     return histories.customer_cross_site_conversion(CardTables.load(spark, tables_dir))
 
 
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.customer_profile(CardTables.load(spark, tables_dir))
+
+
+def account_month_panel(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None, out: str | None = None
+) -> DataFrame:
+    """Write the panel as a table and return that table."""
+    tables, period = _load(spark, tables_dir, as_of)
+    return _written(profiles.account_month_panel(tables, period), out, "account_month_panel")
+
+
+def risk_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = CardTables.load(spark, tables_dir)
+    return profiles.risk_review(
+        _written(approved_purchases(tables.purchases), None, "approved_purchases"), tables)
+
+
 def merchant_offers(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Offers from what was bought before the last three whole months, which can test them."""
     tables, period = _load(spark, tables_dir, as_of)

@@ -22,6 +22,21 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str
     return joined.unionByName(left.where(~complete), allowMissingColumns=True)
 
 
+def join_dealt(
+    rows: DataFrame, lookup: DataFrame, key: str, deal_by: str, how: str = "inner", pieces: int = 16
+) -> DataFrame:
+    """Join ``rows`` with a smaller ``lookup`` on ``key`` when one key may hold very many rows.
+
+    The rows of each key are dealt over ``pieces`` groups by the hash of ``deal_by``, and every row
+    of ``lookup`` is copied to each group.
+    """
+    copies = lookup.withColumnRenamed(key, "_lookup_key").withColumn(
+        "_lookup_piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    piece = F.pmod(F.xxhash64(deal_by), F.lit(pieces)).cast("int")
+    match = (F.col(key) == F.col("_lookup_key")) & (piece == F.col("_lookup_piece"))
+    return rows.join(copies, match, how).drop("_lookup_key", "_lookup_piece")
+
+
 def join_within_days(
     anchors: DataFrame,
     events: DataFrame,

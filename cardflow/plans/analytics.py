@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.dates import (
@@ -37,6 +37,7 @@ from cardflow.operators.aggregates import (
 )
 from cardflow.operators.joins import (
     densify,
+    join_dealt,
     join_within_days,
     left_join_spread_nulls,
     with_label,
@@ -423,7 +424,7 @@ def cohort_retention(accounts: DataFrame, purchases: DataFrame, period: Period)
     )
     approved = approved_purchases(purchases, ["account_id", "purchased_at"])
     active_months = approved.where(
-        F.col("account_id").isNotNull() & F.col("purchased_at").isNotNull()
+        F.col("account_id").isNotNull() & in_period("purchased_at", period)
     ).select("account_id", month_index("purchased_at").alias("m_idx")).distinct()
     last_idx = _month_index_of(period.end)
     hits = cohort.join(active_months, "account_id").where(
@@ -451,6 +452,20 @@ def _site_month_grid(sites: DataFrame, months: list[date]) -> DataFrame:
     return sites.withColumn("month", F.explode(_month_literals(months)))
 
 
+def _on_grid(values: DataFrame, key: str, value: str, keys: Column, since: object) -> DataFrame:
+    """``site, key, value`` for every site and each of ``keys``, null where there is no value.
+
+    Sites need a value at ``since`` or later. ``values`` has one row per site and month or day. They
+    are gathered per site, a few hundred at most, so that ``values`` is computed only once.
+    """
+    held = values.groupBy("site").agg(
+        F.map_from_entries(F.collect_list(F.struct(key, value))).alias("_held"),
+        F.max(key).alias("_last"))
+    return held.where(F.col("_last") >= F.lit(since)).select(
+        "site", "_held", F.explode(keys).alias(key)).withColumn(
+        value, F.try_element_at("_held", F.col(key)))
+
+
 def _monthly_site_volume(purchases: DataFrame, first: date, last: date) -> DataFrame:
     approved = approved_purchases(purchases, ["site", "amount_usd", "purchased_at"])
     rows = approved.where(F.col("site").isNotNull() & on_dates("purchased_at", first, last))
@@ -463,18 +478,13 @@ def volume_year_over_year(purchases: DataFrame, period: Period) -> DataFrame:
     """Approved volume per site and month of the period against the same month a year earlier."""
     prior = period.shift_months(-12)
     monthly = _monthly_site_volume(purchases, prior.start, period.end)
-    sites = monthly.where(F.col("month") >= period.first_month).select("site").distinct()
-    grid = _site_month_grid(sites, period.month_starts())
-    grid = grid.withColumn(
-        "prior_month",
-        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), -12), "yyyy-MM"),
-    )
-    cur = monthly.select("site", "month", F.col("_usd").alias("_cur"))
-    old = monthly.select("site", F.col("month").alias("prior_month"), F.col("_usd").alias("_old"))
-    out = grid.join(cur, ["site", "month"], "left").join(old, ["site", "prior_month"], "left")
+    months = _month_literals(period.month_starts())
+    year_ago = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), -12), "yyyy-MM")
+    out = _on_grid(monthly, "month", "_usd", months, period.first_month).withColumn(
+        "_old", F.try_element_at("_held", year_ago))
     out = out.select(
         "month", "site",
-        F.coalesce("_cur", F.lit(0)).cast("decimal(28,2)").alias("volume_usd"),
+        F.coalesce("_usd", F.lit(0)).cast("decimal(28,2)").alias("volume_usd"),
         F.coalesce("_old", F.lit(0)).cast("decimal(28,2)").alias("prior_year_usd"),
     )
     return out.withColumn(
@@ -487,9 +497,8 @@ def rolling_volume_3m(purchases: DataFrame, period: Period) -> DataFrame:
     """Monthly approved volume per site with the total of that month and the two before it."""
     lead_in = period.shift_months(-2).start
     monthly = _monthly_site_volume(purchases, lead_in, period.end)
-    sites = monthly.where(F.col("month") >= period.first_month).select("site").distinct()
-    months = Period(lead_in, period.end).month_starts()
-    grid = _site_month_grid(sites, months).join(monthly, ["site", "month"], "left")
+    months = _month_literals(Period(lead_in, period.end).month_starts())
+    grid = _on_grid(monthly, "month", "_usd", months, period.first_month)
     w = Window.partitionBy("site").orderBy("month").rowsBetween(-2, 0)
     vol = F.coalesce(F.col("_usd"), F.lit(0)).cast("decimal(28,2)")
     out = grid.withColumn("volume_usd", vol).withColumn(
@@ -576,11 +585,8 @@ def daily_volume_anomalies(purchases: DataFrame, period: Period, lookback: int =
     daily = rows.groupBy("site", F.to_date("purchased_at").alias("day")).agg(
         F.sum("amount_usd").alias("_usd")
     )
-    sites = daily.where(F.col("day") >= F.lit(period.start)).select("site").distinct()
-    grid = sites.withColumn(
-        "day", F.explode(F.sequence(F.lit(first), F.lit(period.end), F.expr("INTERVAL 1 DAY")))
-    )
-    full = grid.join(daily, ["site", "day"], "left").withColumn(
+    days = F.sequence(F.lit(first), F.lit(period.end), F.expr("INTERVAL 1 DAY"))
+    full = _on_grid(daily, "day", "_usd", days, period.start).withColumn(
         "v", F.coalesce(F.col("_usd"), F.lit(0)).cast("double")
     )
     w = Window.partitionBy("site").orderBy("day").rowsBetween(-lookback, -1)
@@ -654,16 +660,14 @@ def duplicate_charge_detection(purchases: DataFrame, window_seconds: int = 300)
 def purchases_before_issuance(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
     """Current operations dated before their account's first issue date.
 
-    The days on which an account had operations are compared with its issue date first, and
-    operations are joined by account and day, so a very busy account is spread over its days.
+    The operations of each account are dealt over several groups, so a busy one is spread.
     """
     cur = current_purchases(purchases, ["account_id", "status", "purchased_at"]).where(
         F.col("account_id").isNotNull() & F.col("purchased_at").isNotNull()
     )
     issued = account_issue_dates(accounts).select("account_id", "issued_on")
-    dated = cur.withColumn("day", F.to_date("purchased_at"))
-    days = dated.select("account_id", "day").distinct().join(issued, "account_id")
-    early = dated.join(days.where("day < issued_on"), ["account_id", "day"])
+    early = join_dealt(cur, issued, "account_id", "purchase_id").where(
+        F.to_date("purchased_at") < F.col("issued_on"))
     return early.select(
         "purchase_id", "account_id", "status", "purchased_at", "issued_on",
         F.datediff("issued_on", F.to_date("purchased_at")).cast("int").alias("days_before"),
@@ -831,25 +835,17 @@ def merchant_directory(purchases: DataFrame) -> DataFrame:
         F.col("merchant_id").isNotNull()
     )
     cleaned = F.trim(F.regexp_replace(F.col("merchant_name"), r"\s+", " "))
-    names = cur.groupBy("merchant_id", cleaned.alias("display_name")).agg(
-        F.count("*").alias("_n")
-    ).where(F.col("display_name").isNotNull())
-    best_name = names.groupBy("merchant_id").agg(
-        F.min(F.struct((-F.col("_n")).alias("k"), F.col("display_name").alias("v")))["v"].alias(
-            "display_name"
-        )
-    )
-    codes = cur.where(F.col("mcc").isNotNull()).groupBy("merchant_id", "mcc").agg(
-        F.count("*").alias("_n")
-    )
-    best_code = codes.groupBy("merchant_id").agg(
-        F.min(F.struct((-F.col("_n")).alias("k"), F.col("mcc").alias("v")))["v"].alias("mcc")
-    )
-    totals = cur.groupBy("merchant_id").agg(
-        F.count_distinct("merchant_name").alias("variants"), F.count("*").alias("operations")
-    )
-    out = totals.join(best_name, "merchant_id", "left").join(best_code, "merchant_id", "left")
-    return out.select("merchant_id", "display_name", "variants", "operations", "mcc")
+    entry = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+    counts = cur.groupBy("merchant_id", "merchant_name", "mcc").agg(F.count("*").alias("_n")).select(
+        "merchant_id", "_n", F.inline(F.array(
+            entry("name", cleaned), entry("code", F.col("mcc")), entry("raw", F.col("merchant_name"))))
+    ).groupBy("merchant_id", "kind", "value").agg(F.sum("_n").alias("_n"))
+    held = lambda kind: (F.col("kind") == kind) & F.col("value").isNotNull()
+    most = lambda kind: F.min(F.when(held(kind), F.struct(-F.col("_n"), "value")))["value"]
+    return counts.groupBy("merchant_id").agg(
+        most("name").alias("display_name"), F.count_if(held("raw")).alias("variants"),
+        F.sum(F.when(F.col("kind") == "raw", F.col("_n"))).alias("operations"),
+        most("code").alias("mcc"))
 
 
 def account_status_mix(accounts: DataFrame, period: Period) -> DataFrame:

@@ -8,20 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.operators.joins import join_dealt
 from cardflow.sources.tables import CardTables
 
 
-def _without(rows: DataFrame, ids: DataFrame, key: str, pieces: int = 16) -> DataFrame:
-    """``rows`` whose ``key`` is not among ``ids``; rows without a key stay and skip the shuffle.
-
-    The rows of each key are dealt over ``pieces`` groups, so a very busy account does not fill
-    one task.
-    """
-    piece = F.pmod(F.xxhash64("loaded_at"), F.lit(pieces)).cast("int")
-    gone = ids.select(F.col(key).alias("_gone"), F.explode(
-        F.sequence(F.lit(0), F.lit(pieces - 1))).alias("_gone_piece"))
-    known = rows.where(F.col(key).isNotNull()).join(
-        gone, (F.col(key) == F.col("_gone")) & (piece == F.col("_gone_piece")), "left_anti")
+def _without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not among ``ids``; rows without a key stay and skip the shuffle."""
+    known = join_dealt(rows.where(F.col(key).isNotNull()), ids, key, "loaded_at", "left_anti")
     return known.unionAll(rows.where(F.col(key).isNull()))
 
 

@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from cardflow.session import build_session
+from cardflow.sources.tables import CardTables
 
 
 def data_dir(name: str) -> str:
@@ -29,3 +30,10 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def stored(spark, request):
+    """A folder of card tables and the rows of each table."""
+    tables = CardTables.load(spark, data_dir(request.param))
+    return data_dir(request.param), {n: getattr(tables, n).collect() for n in CardTables.NAMES}

@@ -50,3 +50,20 @@ def test_scan_reads_only_needed_columns(spark):
 def test_early_spend_interval_join_is_an_equi_join(spark):
     text = plan(jobs.early_spend(spark, data_dir("sf0.001")))
     assert ("SortMergeJoin" in text) or ("BroadcastHashJoin" in text) or ("ShuffledHashJoin" in text)
+
+
+@pytest.mark.parametrize("name", [
+    "merchant_directory", "purchases_before_issuance", "volume_year_over_year", "rolling_volume_3m",
+    "daily_volume_anomalies", "mart_restatement_diff", "purchases_while_blocked",
+    "cross_site_card_use", "installment_receivables", "account_month_panel"])
+def test_purchases_are_shuffled_by_id_once(spark, name):
+    if name == "account_month_panel":
+        from cardflow.model import Period
+        from cardflow.plans import profiles
+        from cardflow.sources.tables import CardTables
+
+        df = profiles.account_month_panel(
+            CardTables.load(spark, data_dir("sf0.001")), Period.trailing())
+    else:
+        df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    assert plan(df).count("hashpartitioning(purchase_id") == 1

@@ -15,6 +15,7 @@ from cardflow.sources.snapshots import import_snapshot
 from cardflow.sources.tables import CardTables
 from tests import golden
 from tests.conftest import data_dir
+from tests.plain import approved
 
 
 def store(tables, folder):
@@ -140,8 +141,6 @@ def test_offers_are_the_most_used_merchants_left(spark):
 
 
 def _approved(spark, folder):
-    from tests.test_histories import approved
-
     return approved(CardTables.load(spark, data_dir(folder)).purchases.collect())
 
 
