@@ -17,7 +17,7 @@ from cardflow.model import (
 from cardflow.operators.versions import approved_purchases, current_purchases, dedup_accounts
 from cardflow.plans import (
     analytics, approx, histories, incremental, marts, models, offers, profiles, publish, refresh,
-    views,
+    refunds, views,
 )
 from cardflow.session import work_dir
 from cardflow.sources import loaders
@@ -401,6 +401,11 @@ def risk_review(spark: SparkSession, tables_dir: str) -> DataFrame:
         _written(approved_purchases(tables.purchases), None, "approved_purchases"), tables)
 
 
+def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ops = refunds.returnable(CardTables.load(spark, tables_dir).purchases)
+    return refunds.refund_matching(_written(ops, None, "returnable"))
+
+
 def merchant_offers(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Offers from what was bought before the last three whole months, which can test them."""
     tables, period = _load(spark, tables_dir, as_of)
