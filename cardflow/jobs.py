@@ -16,8 +16,8 @@ from cardflow.model import (
 )
 from cardflow.operators.versions import approved_purchases, current_purchases, dedup_accounts
 from cardflow.plans import (
-    analytics, approx, histories, incremental, marts, models, offers, profiles, publish, refresh,
-    refunds, views,
+    analytics, approx, forecasts, histories, incremental, marts, models, offers, profiles, publish,
+    refresh, refunds, views,
 )
 from cardflow.session import work_dir
 from cardflow.sources import loaders
@@ -459,6 +459,16 @@ def early_spend_regression(
     return models.early_spend_regression(tables, period)
 
 
+def account_spend_forecast(
+    spark: SparkSession, tables_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Expected spend in the last three whole months, from what was known before them."""
+    tables, period = _load(spark, tables_dir, as_of)
+    start, last = period.last_months(3).start, period.last_months(6).start
+    activity = forecasts.recent_activity(tables.accounts, tables.purchases, start, last)
+    return forecasts.account_spend_forecast(_written(activity, None, "recent_activity"))
+
+
 def spend_segments(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     tables, period = _load(spark, tables_dir, as_of)
     return models.spend_segments(tables, period)
