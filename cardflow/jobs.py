@@ -16,8 +16,8 @@ from cardflow.model import (
 )
 from cardflow.operators.versions import approved_purchases, current_purchases, dedup_accounts
 from cardflow.plans import (
-    analytics, approx, forecasts, histories, incremental, marts, models, offers, profiles, publish,
-    refresh, refunds, views,
+    analytics, approx, compromise, forecasts, histories, incremental, marts, models, offers,
+    profiles, publish, refresh, refunds, views,
 )
 from cardflow.session import work_dir
 from cardflow.sources import loaders
@@ -401,6 +401,12 @@ def risk_review(spark: SparkSession, tables_dir: str) -> DataFrame:
         _written(approved_purchases(tables.purchases), None, "approved_purchases"), tables)
 
 
+def compromised_merchants(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    tables = CardTables.load(spark, tables_dir)
+    pairs = compromise.merchant_victims(tables.purchases, tables.changes, days)
+    return compromise.compromised_merchants(_written(pairs, None, "merchant_victims"))
+
+
 def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     ops = refunds.returnable(CardTables.load(spark, tables_dir).purchases)
     return refunds.refund_matching(_written(ops, None, "returnable"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import types as T
@@ -172,9 +172,6 @@ class Period:
         return Period(first, _add_months(last, 1) - timedelta(days=1))
 
 
-_DEFAULT = object()
-
-
 @dataclass(frozen=True)
 class Slice:
     """A dashboard filter: sites, an inclusive month range and optional product / card type.
@@ -188,7 +185,6 @@ class Slice:
     last_month: str | None = None
     product_name: str | None = None
     card_type: str | None = None
-    extra: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def default(cls, period: Period, **overrides) -> Slice:
