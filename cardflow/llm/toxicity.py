@@ -176,24 +176,26 @@ def segments(scores: list[tuple[int, float]], cost: float) -> list[tuple[int, in
 
     ``scores`` lists the places and scores of scoring words; every other place costs ``cost``.
     Candidates are kept with the running totals before and after them; a new one absorbs
-    earlier ones as long as that raises its score.
+    earlier ones as long as that raises its score. Each also keeps the place of the nearest
+    earlier one with a smaller total before it, so a search skips all that lie between.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, totals, nearest smaller
     gained = 0.0
     for n, (place, score) in enumerate(scores):
         before = gained - cost * (place - n)
         gained += score
         first, last, after = place, place, gained - cost * (place - n)
-        while found:
-            k = len(found) - 1
+        k = len(found) - 1
+        while True:
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= after:
                 break
-            first, before = found[k][0], found[k][2]
+            first, _, before, _, smaller = found[k]
             del found[k:]
-        found.append((first, last, before, after))
-    return [(a, b, after - before) for a, b, before, after in found]
+            k = smaller
+        found.append((first, last, before, after, k))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def score_text(

@@ -1,5 +1,6 @@
 import io
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -165,6 +166,13 @@ def test_segments_are_maximal():
         assert all(s == pytest.approx(sum(values[a : b + 1])) for a, b, s in got)
 
 
+def test_many_scattered_hits_take_no_longer_each():
+    hits = [(i * 100, 3.0 + i / 1e6) for i in range(100_000)]
+    start = time.process_time()
+    assert len(toxicity.segments(hits, 0.05)) == len(hits)
+    assert time.process_time() - start < 5  # looking back at all earlier hits would take minutes
+
+
 @pytest.mark.parametrize(("name", "label", "least"), [
     ("toxicity_scores", "toxic", 0.96), ("quality_scores", "quality", 0.98)])
 def test_held_out_accuracy(spark, name, label, least):
