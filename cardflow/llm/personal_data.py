@@ -1,27 +1,30 @@
 """Finding personal data and credentials with patterns and weak supervision.
 
-E-mail addresses, IP addresses, card and phone numbers follow patterns. Credentials do not:
-labelers that look at a candidate's form, at known words before it and at its context vote on
-each. Expectation maximisation estimates how reliable every labeler is from the votes alone, and
-a classifier trained on the result decides. Everything runs as built-in expressions; only counts
-of vote patterns, at most 64 rows, come to the driver.
+E-mail addresses, IP addresses, card and phone numbers follow patterns. Credentials, names of
+people and street addresses do not: for each of these kinds, three labelers vote on every
+candidate, for or against, or abstain. One looks at its form, one knows words, one looks at what
+stands before it. Expectation maximisation estimates how reliable each labeler is from the votes
+alone, and a classifier trained on the result decides. Everything runs as built-in expressions;
+only counts of vote patterns, at most 128 rows for each kind, come to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.llm.personal_words import CANDIDATES, LABELERS, SEEN
+
 # A match starts where no other could have started before: after a character outside its first
 # part, or where the last match ended. So long runs of letters or digits are read once.
 _EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_CANDIDATE = (r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+")
 
 _digits = lambda x: F.regexp_replace(x, "[^0-9]", "")
 
@@ -41,105 +44,141 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 }
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches as ``start, end, value, before``: places in characters, and the text between
-    the match before and this one (its last 24 characters)."""
-    between = F.split(text, pattern)
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(F.slice(between, 1, F.size(values)), values, lambda b, v: F.struct(
-        F.char_length(b).alias("gap"), v.alias("value"), F.right(b, F.lit(24)).alias("before")))
-    empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string,before:string>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
+FEATURES = ("form_for", "form_against", "words_for", "words_against", "before_for",
+            "before_against", "long")
+SPANS = "array<struct<start:int,end:int>>"
+
+
+def _with_matches(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and by kind all matches of its pattern, searched once."""
+    text = F.col("text")
+    every = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = [F.when(text.contains(must) if must else text.rlike("[0-9][0-9 -]{14}"), every(pattern)).alias(kind)
+             for kind, (must, pattern, _) in KINDS.items()]
+    found += [every(pattern).alias(kind) for kind, (_, pattern) in CANDIDATES.items()]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *found)
+
+
+def _steps(kind: str) -> Column:
+    """The matches of a kind as ``gap, value, seen``: the characters since the match before, the
+    match without its lead, and both the last characters before the value and the value itself.
+    Null if there are none."""
+    lead, pattern = CANDIDATES[kind] if kind in CANDIDATES else (None, KINDS[kind][1])
+
+    def step(gap: Column, match: Column) -> Column:
+        if not lead:
+            return F.struct(F.char_length(gap).alias("gap"), match.alias("value"), F.concat(
+                F.right(gap, F.lit(40)), F.lit(SEEN), match).alias("seen"))
+        first = F.regexp_extract(match, f"^(?:{lead})", 0)
+        value = F.substr(match, F.char_length(first) + 1)
+        return F.struct(
+            (F.char_length(gap) + F.char_length(first)).alias("gap"), value.alias("value"),
+            F.concat(F.right(F.concat(F.right(gap, F.lit(40)), first), F.lit(40)), F.lit(SEEN),
+                     value).alias("seen"))
+
+    # The text after the last match has no match of its own.
+    steps = F.filter(F.zip_with(F.split("text", pattern), kind, step), lambda s: s["value"].isNotNull())
+    return F.when(F.size(kind) > 0, steps)
+
+
+def _spans(steps: Column, accepted: Callable[[Column], Column]) -> Column:
+    """``start, end`` in characters of the accepted matches."""
+    none = F.from_json(F.lit("[]"), SPANS)
 
     def add(done: Column, s: Column) -> Column:
         begin = done["at"] + s["gap"]
         end = begin + F.char_length(s["value"])
-        match = F.struct(begin.alias("start"), end.alias("end"), s["value"].alias("value"),
-                         s["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(match)).alias("found"))
-
-    return F.when(F.size(values) > 0, F.aggregate(steps, start, add)["found"]).otherwise(empty)
-
-
-FEATURES: dict[str, Callable[[Column], Column]] = {
-    # The first three also vote.
-    "form": lambda m: m["value"].rlike("^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,})$"),
-    "word_before": lambda m: m["before"].rlike(
-        "(?i)(?:password|passwd|pwd|secret|token|api.?key|credential)[^A-Za-z0-9]*$"),
-    "assigned": lambda m: m["before"].rlike("[=:]\\s*[\"']?$"),
-    "long": lambda m: F.char_length(m["value"]) >= 32,
-    "many_digits": lambda m: 4 * F.char_length(_digits(m["value"])) >= F.char_length(m["value"]),
-    "mixed": lambda m: F.char_length(F.regexp_replace(m["value"], "[0-9]+", "")) * 2
-    >= F.char_length(m["value"]),
-}
-VOTERS = 3
+        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(
+            accepted(s), F.concat(done["found"], span)).otherwise(done["found"]).alias("found"))
 
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    return F.coalesce(F.aggregate(steps, start, add)["found"], none)
 
-def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """The chance that each vote pattern marks a true span, by expectation maximisation.
 
-    A labeler has two unknown rates: how often it votes for true and for false spans. Both start
-    from, and are held by, a prior of a few spans that takes labelers to be mostly right.
-    """
-    right = np.clip(votes.mean(axis=1) * 0.9 + 0.2, 0.05, 0.95)
-    for _ in range(rounds):
-        true, false = counts * right, counts * (1 - right)
-        hit = (true @ votes + 7) / (true.sum() + 10)
-        slip = (false @ votes + 1) / (false.sum() + 20)
-        share = (true.sum() + 1) / (counts.sum() + 2)
-        odds = np.log(share / (1 - share)) + votes @ np.log(hit / slip) + (
-            1 - votes) @ np.log((1 - hit) / (1 - slip))
-        right = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return right
+def _features(kind: str, step: Column) -> list[Column]:
+    """The votes of the kind's labelers and whether the value is long, as 0 or 1."""
+    votes = []
+    for in_favour, against in LABELERS[kind]:
+        no = step["seen"].rlike(against)
+        votes += [~no & step["seen"].rlike(in_favour), no]
+    return [f.cast("int") for f in (*votes, F.char_length(step["value"]) >= 16)]
 
 
-def fit(docs: DataFrame) -> list[float]:
-    """Weights of the span classifier: the intercept, then one for each of ``FEATURES``.
+def reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The chance that each pattern of votes (1, 0 or -1 by labeler) marks a true span.
 
-    Learns from the candidates of all documents, without labels. Without candidates the
-    classifier accepts nothing.
+    A labeler has unknown rates of votes for true and for false spans. A prior that takes
+    labelers to be mostly right, and a tenth of the candidates to be true, weighs three times as much
+    as all candidates do: a corpus with hardly any true span cannot turn the labelers around.
     """
-    spans = docs.select(F.explode(_matches(F.col("text"), _CANDIDATE)).alias("m"))
-    rows = spans.select(*[f(F.col("m")).cast("int").alias(n) for n, f in FEATURES.items()])
-    found = rows.groupBy(*FEATURES).agg(F.count("*").alias("n")).orderBy(*FEATURES).collect()
-    if not found:
-        return [-10.0] + [0.0] * len(FEATURES)
-    table = np.array([tuple(r) for r in found], float)
+    cast = np.stack([votes == v for v in (1, 0, -1)], axis=2).astype(float)
+    prior_true, prior_false, prior_share = np.array([0.6, 0.38, 0.02]), np.array([0.05, 0.55, 0.4]), 0.1
+    true, false, share, n = prior_true, prior_false, prior_share, 3 * counts.sum()
+    rates = lambda weight, prior: (np.einsum("n,nlv->lv", weight, cast) + n * prior) / (weight.sum() + n)
+    for _ in range(50):
+        odds = np.log(share / (1 - share)) + (cast * np.log(true / false)).sum(axis=(1, 2))
+        right = 1 / (1 + np.exp(-odds))
+        true, false = rates(counts * right, prior_true), rates(counts * (1 - right), prior_false)
+        share = ((counts * right).sum() + n * prior_share) / (counts.sum() + n)
+    return right
+
+
+def _weights(found: np.ndarray) -> list[float]:
+    """The classifier of one kind, from rows of ``FEATURES`` and how often each was seen."""
+    # Every possible pattern is added with a small weight, so unseen ones are judged by the votes.
+    every = np.array([(*f, 30 / 2 ** len(FEATURES)) for f in product((0, 1), repeat=len(FEATURES))])
+    table = np.vstack([found.reshape(-1, len(FEATURES) + 1), every])
     x, counts = table[:, :-1], table[:, -1]
-    goal = reliabilities(x[:, :VOTERS], counts)
+    goal = reliabilities(np.where(x[:, 1:6:2] > 0, -1, x[:, 0:6:2]), counts)
+    counts = 1000 * counts / counts.sum() + 1000 * (np.arange(len(x)) >= len(found)) / len(every)
     x, weights = np.hstack([np.ones((len(x), 1)), x]), np.zeros(len(FEATURES) + 1)
-    for _ in range(50):  # Newton's method with a small ridge penalty
+    # No logistic loss bends more than this, so every step lowers it.
+    step = np.linalg.inv((x.T * counts) @ x / 4 + 0.1 * np.eye(len(weights)))
+    for _ in range(3000):
         guess = 1 / (1 + np.exp(-x @ weights))
-        slope = x.T @ (counts * (goal - guess)) - 0.1 * weights
-        bend = (x.T * (counts * guess * (1 - guess))) @ x + 0.1 * np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(bend, slope), -2, 2)
+        weights += step @ (x.T @ (counts * (goal - guess)) - 0.1 * weights)
     return weights.tolist()
 
 
-def find_personal_data(docs: DataFrame, weights: list[float]) -> DataFrame:
+def fit(docs: DataFrame) -> dict[str, list[float]]:
+    """Weights of the span classifier of each kind: the intercept, then one for each feature.
+
+    Learns from the candidates of all documents, without labels. A kind without candidates is
+    judged by the labelers' votes alone.
+    """
+
+    def candidates(kind: str) -> Column:
+        return F.transform(_steps(kind), lambda s: F.struct(
+            F.lit(kind).alias("kind"),
+            *[f.alias(n) for f, n in zip(_features(kind, s), FEATURES, strict=True)]))
+
+    found = F.flatten(F.array_compact(F.array(*map(candidates, CANDIDATES))))
+    counts = (_with_matches(docs).select(F.explode(found).alias("c")).groupBy("c.kind", *[f"c.{n}" for n in FEATURES])
+              .agg(F.count("*").alias("n")).orderBy("kind", *FEATURES).collect())
+    return {kind: _weights(np.array([tuple(r)[1:] for r in counts if r[0] == kind], float))
+            for kind in CANDIDATES}
+
+
+def find_personal_data(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
     """``doc_id`` and one array of ``start, end`` for each kind, of every row.
 
-    Places count characters, the end is exclusive. Kinds are those of ``KINDS`` and
-    ``credential``, whose spans overlap no other kind's. A null text has no spans.
+    Places count characters, the end is exclusive. Kinds are those of ``KINDS``, then
+    ``credential``, ``address`` and ``name``, whose spans overlap no span of a kind before them.
+    A null text has no spans.
     """
-    text = F.coalesce("text", F.lit(""))
-    none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int>>")
-    only = lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))
-    found = []
-    passing = lambda test: lambda m: test(m["value"])
-    for kind, (must, pattern, test) in KINDS.items():
-        spans = F.transform(F.filter(_matches(F.col("text"), pattern), passing(test)), only)
-        has = F.col("text").contains(must) if must else F.col("text").rlike("[0-9][0-9 -]{14}")
-        found.append(F.when(has, spans).otherwise(none).alias(kind))
-
-    def accepted(m: Column) -> Column:
-        return weights[0] + sum(
-            w * f(m).cast("double") for w, f in zip(weights[1:], FEATURES.values(), strict=True)) > 0
-
-    extra = F.transform(F.filter(_matches(F.col("text"), _CANDIDATE), accepted), only)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
-        "doc_id", *found, extra.alias("extra"))
-    base = F.concat(*KINDS)
-    free = F.filter("extra", lambda e: ~F.exists(base, lambda b: (
-        b["start"] < e["end"]) & (e["start"] < b["end"])))
-    return rows.select("doc_id", *KINDS, free.alias("credential"))
+
+    def accepted(kind: str) -> Callable[[Column], Column]:
+        if kind in KINDS:
+            return lambda s: KINDS[kind][2](s["value"])
+        return lambda s: (s["value"] != "") & (weights[kind][0] + sum(
+            w * f for w, f in zip(weights[kind][1:], _features(kind, s), strict=True)) > 0)
+
+    rows = _with_matches(docs).select("doc_id", *[
+        _spans(_steps(kind), accepted(kind)).alias(kind) for kind in (*KINDS, *CANDIDATES)])
+    taken = list(KINDS)
+    for kind in CANDIDATES:
+        rows = rows.withColumn(kind, F.filter(kind, lambda e: ~F.exists(F.concat(*taken), lambda o: (
+            o["start"] < e["end"]) & (e["start"] < o["end"]))))
+        taken.append(kind)
+    return rows

@@ -79,7 +79,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in base],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
-        listed((*base, "credential")).alias("spans"))
+        listed((*base, *personal_data.CANDIDATES)).alias("spans"))
 
 
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
