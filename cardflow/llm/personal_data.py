@@ -46,7 +46,6 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 
 FEATURES = ("form_for", "form_against", "words_for", "words_against", "before_for",
             "before_against", "long")
-SPANS = "array<struct<start:int,end:int>>"
 
 
 def _with_matches(docs: DataFrame) -> DataFrame:
@@ -81,19 +80,22 @@ def _steps(kind: str) -> Column:
     return F.when(F.size(kind) > 0, steps)
 
 
-def _spans(steps: Column, accepted: Callable[[Column], Column]) -> Column:
-    """``start, end`` in characters of the accepted matches."""
-    none = F.from_json(F.lit("[]"), SPANS)
+def _spans(kind: str) -> Column:
+    """``start, end`` in characters of a kind's matches; for candidates their features too."""
+    names = FEATURES if kind in CANDIDATES else ()
+    none = F.from_json(F.lit("[]"), f"array<struct<{','.join(f'{n}:int' for n in ('start', 'end', *names))}>>")
+    accepted = KINDS[kind][2] if kind in KINDS else lambda value: value != ""
 
     def add(done: Column, s: Column) -> Column:
         begin = done["at"] + s["gap"]
         end = begin + F.char_length(s["value"])
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
+        features = [f.alias(n) for f, n in zip(_features(kind, s), names, strict=True)] if names else []
+        span = F.array(F.struct(begin.alias("start"), end.alias("end"), *features))
         return F.struct(end.alias("at"), F.when(
-            accepted(s), F.concat(done["found"], span)).otherwise(done["found"]).alias("found"))
+            accepted(s["value"]), F.concat(done["found"], span)).otherwise(done["found"]).alias("found"))
 
     start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.coalesce(F.aggregate(steps, start, add)["found"], none)
+    return F.coalesce(F.aggregate(_steps(kind), start, add)["found"], none)
 
 
 def _features(kind: str, step: Column) -> list[Column]:
@@ -141,41 +143,41 @@ def _weights(found: np.ndarray) -> list[float]:
     return weights.tolist()
 
 
-def fit(docs: DataFrame) -> dict[str, list[float]]:
+def candidates(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and by kind the spans that fit its pattern, of every row. Store the result: both
+    ``fit`` and ``find_personal_data`` read it, and it is far smaller than the texts."""
+    return _with_matches(docs).select("doc_id", *[_spans(k).alias(k) for k in (*KINDS, *CANDIDATES)])
+
+
+def fit(found: DataFrame) -> dict[str, list[float]]:
     """Weights of the span classifier of each kind: the intercept, then one for each feature.
 
     Learns from the candidates of all documents, without labels. A kind without candidates is
     judged by the labelers' votes alone.
     """
-
-    def candidates(kind: str) -> Column:
-        return F.transform(_steps(kind), lambda s: F.struct(
-            F.lit(kind).alias("kind"),
-            *[f.alias(n) for f, n in zip(_features(kind, s), FEATURES, strict=True)]))
-
-    found = F.flatten(F.array_compact(F.array(*map(candidates, CANDIDATES))))
-    counts = (_with_matches(docs).select(F.explode(found).alias("c")).groupBy("c.kind", *[f"c.{n}" for n in FEATURES])
-              .agg(F.count("*").alias("n")).orderBy("kind", *FEATURES).collect())
-    return {kind: _weights(np.array([tuple(r)[1:] for r in counts if r[0] == kind], float))
-            for kind in CANDIDATES}
+    weights = {}
+    for kind in CANDIDATES:
+        rows = found.select(F.explode(kind).alias("c")).groupBy(*[f"c.{n}" for n in FEATURES]).agg(
+            F.count("*").alias("n")).orderBy(*FEATURES).collect()
+        weights[kind] = _weights(np.array([tuple(r) for r in rows], float))
+    return weights
 
 
-def find_personal_data(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
-    """``doc_id`` and one array of ``start, end`` for each kind, of every row.
+def find_personal_data(found: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
+    """``doc_id`` and one array of ``start, end`` for each kind, of every row of ``candidates``.
 
     Places count characters, the end is exclusive. Kinds are those of ``KINDS``, then
     ``credential``, ``address`` and ``name``, whose spans overlap no span of a kind before them.
     A null text has no spans.
     """
+    place = lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"))
 
     def accepted(kind: str) -> Callable[[Column], Column]:
-        if kind in KINDS:
-            return lambda s: KINDS[kind][2](s["value"])
-        return lambda s: (s["value"] != "") & (weights[kind][0] + sum(
-            w * f for w, f in zip(weights[kind][1:], _features(kind, s), strict=True)) > 0)
+        return lambda c: weights[kind][0] + sum(
+            w * c[n] for w, n in zip(weights[kind][1:], FEATURES, strict=True)) > 0
 
-    rows = _with_matches(docs).select("doc_id", *[
-        _spans(_steps(kind), accepted(kind)).alias(kind) for kind in (*KINDS, *CANDIDATES)])
+    rows = found.select("doc_id", *KINDS, *[
+        F.transform(F.filter(k, accepted(k)), place).alias(k) for k in CANDIDATES])
     taken = list(KINDS)
     for kind in CANDIDATES:
         rows = rows.withColumn(kind, F.filter(kind, lambda e: ~F.exists(F.concat(*taken), lambda o: (

@@ -68,8 +68,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Numbers and places of personal data and credentials in each document."""
-    docs = table(spark, sf_dir, "documents")
-    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    candidates = stored(personal_data.candidates(table(spark, sf_dir, "documents")), "personal_data")
+    found = personal_data.find_personal_data(candidates, personal_data.fit(candidates))
 
     def listed(kinds: tuple[str, ...]) -> Column:
         named = lambda k: lambda s: F.concat_ws(":", F.lit(k), s["start"], s["end"])

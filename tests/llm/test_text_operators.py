@@ -157,7 +157,7 @@ PERSONAL = [
 
 def test_personal_data_equals_plain_patterns(documents):
     rows = ODD + [(60 + i, t) for i, t in enumerate(PERSONAL)]
-    docs = documents(rows)
+    docs = personal_data.candidates(documents(rows))
     out = personal_data.find_personal_data(docs, personal_data.fit(docs)).collect()
     got = sorted((r[0] is None, r[0] or 0, str([[tuple(s) for s in r[k]] for k in personal_data.KINDS]))
                  for r in out)
