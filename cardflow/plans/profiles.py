@@ -8,10 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.dates import before, date_lit, month_key
+from cardflow.functions.dates import before, date_lit, month_key, month_start
 from cardflow.model import Period
 from cardflow.operators.aggregates import exact_sum
-from cardflow.operators.history import join_as_of, with_end
 from cardflow.operators.joins import left_join_spread_nulls
 from cardflow.operators.versions import approved_purchases, current_purchases, dedup_accounts
 from cardflow.plans.analytics import duplicate_charge_detection
@@ -54,37 +53,46 @@ def customer_profile(tables: CardTables) -> DataFrame:
         F.max("last").alias("last_purchase_at"), (-F.max("top")["merchant"]).alias("top_merchant_id"))
 
 
-def account_month_panel(tables: CardTables, period: Period, pieces: int = 1) -> DataFrame:
+def account_month_panel(tables: CardTables, period: Period) -> DataFrame:
     """One row per account and month, from its issuance to the end of ``period``.
 
-    Its status is that in force when the month ends. Operations are summed per account and month
-    before they meet the accounts.
+    Its status is that in force when the month ends. Status changes and operations are first
+    brought to one row per account that holds them by month. The months are laid out last, so
+    that the many rows of the panel are neither shuffled nor sorted.
     """
     accounts = dedup_accounts(tables.accounts).where(before(
         "created_at", period.end + timedelta(days=1))).select(
-        "account_id", "site", "product_id", F.explode(F.sequence(
-            F.trunc(F.to_date("created_at"), "month"), date_lit(period.end.replace(day=1)),
-            F.expr("INTERVAL 1 MONTH"))).alias("first"))
-    end = F.add_months("first", 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
-    states = with_end(tables.changes.select(
-        "account_id", "change_id", "status", "changed_at"), ["account_id"], "changed_at", "change_id")
-    rows = join_as_of(accounts.withColumn("month_end", end), states, ["account_id"], "month_end",
-                      "changed_at", how="left", pieces=pieces)
-    ops = current_purchases(
-        tables.purchases, ["account_id", "op_type", "status", "amount_usd", "purchased_at"])
-    bought = (F.col("op_type") == "purchase") & (F.col("status") == "approved")
-    refund = (F.col("op_type") == "refund") & (F.col("status") == "approved")
-    sums = ops.where("account_id IS NOT NULL AND purchased_at IS NOT NULL").groupBy(
-        "account_id", F.trunc(F.to_date("purchased_at"), "month").alias("first")).agg(
+        "account_id", "site", "product_id", month_start("created_at").alias("issued"))
+    changes = tables.changes.where("account_id IS NOT NULL AND changed_at IS NOT NULL").groupBy(
+        "account_id", month_start("changed_at").alias("first")).agg(
+        F.max(F.struct("changed_at", "change_id", "status"))["status"].alias("status")).groupBy(
+        "account_id").agg(F.collect_list(F.struct("first", "status")).alias("changes"))
+    is_purchase = F.col("op_type") == "purchase"
+    kind = F.when(is_purchase & (F.col("status") == "approved"), "b").when(
+        (F.col("op_type") == "refund") & (F.col("status") == "approved"), "r").when(
+        is_purchase & (F.col("status") == "rejected"), "d")
+    ops = current_purchases(tables.purchases.select(
+        "purchase_id", "updated_at", "account_id", "amount_usd", kind.alias("kind"),
+        month_start("purchased_at").alias("first")))
+    bought = F.col("kind") == "b"
+    sums = ops.where("account_id IS NOT NULL AND first IS NOT NULL AND kind IS NOT NULL").groupBy(
+        "account_id", "first").agg(
         F.count_if(bought).alias("purchases"),
         exact_sum(F.when(bought, F.col("amount_usd"))).alias("spend_usd"),
-        exact_sum(F.when(refund, F.col("amount_usd"))).alias("refunded_usd"),
-        F.count_if((F.col("op_type") == "purchase") & (F.col("status") == "rejected")).alias("declined"))
+        exact_sum(F.when(F.col("kind") == "r", F.col("amount_usd"))).alias("refunded_usd"),
+        F.count_if(F.col("kind") == "d").alias("declined"))
     numbers = ["purchases", "spend_usd", "refunded_usd", "declined"]
-    zero = {c: F.coalesce(c, F.lit(0).cast(sums.schema[c].dataType)) for c in numbers}
-    return rows.join(sums, ["account_id", "first"], "left").withColumns(zero).select(
+    by_month = sums.groupBy("account_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("first", F.struct(*numbers)))).alias("by_month"))
+    months = F.sequence("issued", date_lit(period.end.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
+    rows = accounts.join(changes, "account_id", "left").join(by_month, "account_id", "left").select(
+        "*", F.explode(months).alias("first"))
+    status = F.array_max(F.filter("changes", lambda c: c["first"] <= F.col("first")))["status"]
+    held = F.element_at("by_month", F.col("first"))
+    zero = lambda c: F.coalesce(held[c], F.lit(0).cast(sums.schema[c].dataType)).alias(c)
+    return rows.select(
         "account_id", month_key("first").alias("month"), "site", "product_id",
-        F.coalesce("status", F.lit("active")).alias("status"), *numbers)
+        F.coalesce(status, F.lit("active")).alias("status"), *map(zero, numbers))
 
 
 def risk_review(approved: DataFrame, tables: CardTables) -> DataFrame:

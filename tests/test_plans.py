@@ -67,3 +67,21 @@ def test_purchases_are_shuffled_by_id_once(spark, name):
     else:
         df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     assert plan(df).count("hashpartitioning(purchase_id") == 1
+
+
+def panel(spark):
+    from cardflow.model import Period
+    from cardflow.plans import profiles
+    from cardflow.sources.tables import CardTables
+
+    return profiles.account_month_panel(
+        CardTables.load(spark, data_dir("sf0.001")), Period.trailing())
+
+
+def test_months_of_the_panel_are_laid_out_last(spark):
+    tree = plan(panel(spark)).split("\n\n")[0]
+    assert 0 < tree.index("Generate") < tree.index("Exchange")
+
+
+def test_versions_are_not_sorted_before_the_shuffle(spark):
+    assert "WindowGroupLimit" not in plan(panel(spark))
