@@ -9,6 +9,7 @@ single corporate account can carry a tenth of all purchase rows.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -792,35 +793,22 @@ def late_arrival_report(tables: CardTables) -> DataFrame:
 def data_quality_report(tables: CardTables) -> DataFrame:
     """Row, null and exact distinct-value counts for every column of the three fact tables.
 
-    One aggregate per table computes all columns in one scan.
+    Each column is counted by itself: its values are grouped, and the groups counted. So a task
+    holds the distinct values of one column at a time, and every scan reads one column.
     """
 
-    def one(df: DataFrame, name: str) -> DataFrame:
-        aggs = [F.count("*").alias("_rows")]
-        for c in df.columns:
-            aggs.append(F.count(F.col(c)).alias(f"n_{c}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-        wide = df.agg(*aggs)
-        entries = [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                (F.col("_rows") - F.col(f"n_{c}")).alias("nulls"),
-                F.col(f"d_{c}").alias("distinct_values"),
-            )
-            for c in df.columns
-        ]
-        return wide.select(
-            F.lit(name).alias("table_name"), F.col("_rows").alias("rows"),
-            F.explode(F.array(*entries)).alias("_e"),
-        ).select(
-            "table_name", "_e.column_name", F.col("rows").cast("bigint"),
-            F.col("_e.nulls").cast("bigint").alias("nulls"),
-            F.col("_e.distinct_values").cast("bigint").alias("distinct_values"),
-        )
-
-    return one(tables.proposals, "card_proposals").unionByName(
-        one(tables.accounts, "card_accounts")
-    ).unionByName(one(tables.purchases, "card_purchases"))
+    def one(df: DataFrame, table: str, column: str) -> DataFrame:
+        n, total = F.col("n"), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        values = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        return values.agg(
+            total(n).alias("rows"), total(F.when(F.col("value").isNull(), n)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                 "rows", "nulls", "distinct_values")
+
+    facts = {"card_proposals": tables.proposals, "card_accounts": tables.accounts,
+             "card_purchases": tables.purchases}
+    return reduce(DataFrame.unionAll, [one(df, t, c) for t, df in facts.items() for c in df.columns])
 
 
 def merchant_directory(purchases: DataFrame) -> DataFrame:

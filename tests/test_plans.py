@@ -85,3 +85,9 @@ def test_months_of_the_panel_are_laid_out_last(spark):
 
 def test_versions_are_not_sorted_before_the_shuffle(spark):
     assert "WindowGroupLimit" not in plan(panel(spark))
+
+
+def test_distinct_values_are_counted_column_by_column(spark):
+    text = plan(jobs.data_quality_report(spark, data_dir("sf0.001")))
+    read = [line for line in text.splitlines() if "ReadSchema" in line]
+    assert read and all(line.count(":") == 2 for line in read)  # one column and its type
