@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cardflow.session import work_dir
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Write ``df`` to ``path``, replacing what was there, and return the rows now stored.
@@ -22,3 +24,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 def export_json(df: DataFrame, path: str) -> int:
     """Line-delimited JSON records of ``df`` under ``path``; returns the records written."""
     return write_table(df, path, "json")
+
+
+def stored_table(df: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Write ``df`` to ``out``, which must not exist yet, or to a new folder; read it back."""
+    path = out or work_dir(df.sparkSession, name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -91,3 +91,9 @@ def test_distinct_values_are_counted_column_by_column(spark):
     text = plan(jobs.data_quality_report(spark, data_dir("sf0.001")))
     read = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read and all(line.count(":") == 2 for line in read)  # one column and its type
+
+
+@pytest.mark.parametrize("name", ["decline_risk"])
+def test_models_read_stored_rows(spark, name):
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert "hashpartitioning(purchase_id" not in text and "Window" not in text
