@@ -93,7 +93,8 @@ def test_distinct_values_are_counted_column_by_column(spark):
     assert read and all(line.count(":") == 2 for line in read)  # one column and its type
 
 
-@pytest.mark.parametrize("name", ["decline_risk", "activation_propensity"])
+@pytest.mark.parametrize("name", [
+    "decline_risk", "activation_propensity", "early_spend_regression"])
 def test_models_read_stored_rows(spark, name):
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "hashpartitioning(purchase_id" not in text and "Window" not in text
