@@ -47,8 +47,9 @@ def join_as_of(
     whole = events.where(_filled([*keys, at]))
     if pieces > 1:
         whole = whole.withColumn("_piece", F.pmod(F.xxhash64(at), F.lit(pieces)).cast("int"))
+        # Spark expects the size of one copy, and would send all of them to every executor.
         right = right.withColumn(
-            "_state_piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+            "_state_piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))).hint("merge")
         match = match & (F.col("_piece") == F.col("_state_piece"))
     extra = ["_piece", "_state_piece", "until", *(f"_state_{k}" for k in keys)]
     joined = whole.join(right, match, how).drop(*extra)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.dates import (
     in_period,
+    micros_between,
     month_index,
     month_key,
     month_key_of_index,
     month_start,
     on_dates,
-    seconds_between,
     ts_lit,
     whole_days_between,
 )
@@ -622,40 +622,33 @@ def customer_multi_site(proposals: DataFrame) -> DataFrame:
 def duplicate_charge_detection(purchases: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Pairs of approved purchases on one account and merchant, same amount, close in time.
 
-    Rows meet only inside time buckets of ``window_seconds``: each row is joined with the
-    rows of its own and the two neighbouring buckets, so a busy account never produces
-    all pairs of its operations.
+    Rows alike are sorted by time, and each takes those that follow it within ``window_seconds``,
+    so a busy account never produces all pairs of its operations. Long series are cut into slices
+    of a hundred windows; rows early in a slice are also read at the end of the one before.
     """
     cols = ["account_id", "merchant_id", "amount_usd", "purchased_at"]
+    width = window_seconds * 1_000_000
+    micros = micros_between(ts_lit(datetime(1970, 1, 1)), F.col("purchased_at"))
+    slice_of = lambda t: F.floor(t / F.lit(100 * max(width, 1))).cast("bigint")
     ops = approved_purchases(purchases, cols).where(
         F.col("account_id").isNotNull() & F.col("merchant_id").isNotNull()
         & F.col("amount_usd").isNotNull() & F.col("purchased_at").isNotNull()
-    ).select("purchase_id", *cols)
-    micros = F.timestamp_diff("MICROSECOND", ts_lit(datetime(1970, 1, 1)), F.col("purchased_at"))
-    bucket = F.floor(micros / F.lit(window_seconds * 1_000_000)).cast("bigint")
-    left = ops.withColumn("bucket", bucket)
-    right = ops.select(
-        F.col("purchase_id").alias("purchase_id_2"),
-        F.col("account_id").alias("_a"), F.col("merchant_id").alias("_m"),
-        F.col("amount_usd").alias("_amt"), F.col("purchased_at").alias("_t"),
-        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("_b"),
-    )
-    cond = (
-        (F.col("account_id") == F.col("_a")) & (F.col("merchant_id") == F.col("_m"))
-        & (F.col("amount_usd") == F.col("_amt")) & (F.col("bucket") == F.col("_b"))
-        & (F.col("purchase_id") < F.col("purchase_id_2"))
-    )
-    pairs = left.join(right, cond).withColumn(
-        "seconds_apart", seconds_between(F.col("purchased_at"), F.col("_t"))
-    )
-    near = pairs.where(
-        F.abs(F.timestamp_diff("MICROSECOND", F.col("purchased_at"), F.col("_t")))
-        <= F.lit(window_seconds * 1_000_000)
-    )
-    return near.select(
-        F.col("purchase_id").alias("purchase_id_1"), "purchase_id_2", "account_id",
-        "merchant_id", "amount_usd", "seconds_apart",
-    )
+    ).select("purchase_id", "account_id", "merchant_id", "amount_usd", micros.alias("at"))
+    dealt = ops.withColumn(
+        "slice", F.explode(F.sequence(slice_of(F.col("at") - width), slice_of(F.col("at")))))
+    following = Window.partitionBy("account_id", "merchant_id", "amount_usd", "slice").orderBy(
+        "at").rangeBetween(0, width)
+    # Most rows have no other near them, and only those that have one are kept.
+    pairs = dealt.withColumn("near", F.collect_list(F.struct("at", "purchase_id")).over(following)).where(
+        (F.size("near") > 1) & (F.col("slice") == slice_of(F.col("at")))
+    ).withColumn("other", F.explode("near")).where(
+        F.col("other") > F.struct("at", "purchase_id"))
+    return pairs.select(
+        F.least("purchase_id", "other.purchase_id").alias("purchase_id_1"),
+        F.greatest("purchase_id", "other.purchase_id").alias("purchase_id_2"),
+        "account_id", "merchant_id", "amount_usd",
+        F.floor((F.col("other.at") - F.col("at")) / F.lit(1_000_000)).cast("bigint").alias(
+            "seconds_apart"))
 
 
 def purchases_before_issuance(purchases: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -48,6 +48,16 @@ def test_duplicate_charges_match_brute_force(spark):
     assert (1, 3, 200) in got and (4, 5, 300) in got and (6, 7, 300) not in got and (8, 9, 10) in got
 
 
+def test_duplicate_charges_of_a_long_series(spark):
+    # Made-up operations of one account, all alike, over most of a day.
+    rng = random.Random(5)
+    rows = [op(i, t) for i, t in enumerate(rng.choices(range(80_000), k=800))]
+    got = [(r["purchase_id_1"], r["purchase_id_2"]) for r in duplicate_charge_detection(
+        spark.createDataFrame(rows, PURCHASES_SCHEMA)).collect()]
+    assert sorted(got) == [(a[0], b[0]) for a, b in itertools.combinations(rows, 2)
+                           if abs((a[11] - b[11]).total_seconds()) <= 300]
+
+
 def test_nearest_rank_percentiles_brute_force(spark):
     rnd = random.Random(5)
     rows = [("a", rnd.choice([1, 2, 2, 3, 5, 8, 13, 13, 21])) for _ in range(97)]

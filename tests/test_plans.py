@@ -98,3 +98,12 @@ def test_distinct_values_are_counted_column_by_column(spark):
 def test_models_read_stored_rows(spark, name):
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "hashpartitioning(purchase_id" not in text and "Window" not in text
+
+
+def test_copied_states_are_not_sent_to_every_executor(spark):
+    text = plan(jobs.purchases_while_blocked(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_double_charges_take_one_sort(spark):
+    assert "Join" not in plan(jobs.duplicate_charge_detection(spark, data_dir("sf0.001")))
